@@ -1,0 +1,29 @@
+"""Join helpers.
+
+No join in this library carries an unconditional broadcast hint: a hinted side is
+shipped to every executor whatever its size. Lookups are broadcast only through
+:func:`bounded_broadcast`, which counts them first. Everything else is left to
+adaptive query execution, which turns a join into a broadcast join only after the
+small side has been materialised and measured, and splits skewed partitions of
+sort-merge joins.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup, in rows, that is broadcast without looking at statistics.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Use it only for lookups read straight from a file (seeds, fixed registries),
+    where counting is one cheap scan; a larger lookup is returned unmarked and
+    joins by shuffle.
+    """
+    if lookup.count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
