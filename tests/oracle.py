@@ -1,0 +1,61 @@
+"""Comparison of a DataFrame with the same result computed by DuckDB from plain SQL."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import math
+import os
+
+import duckdb
+
+RAW_TABLES = (
+    "games", "game_events", "game_lineups", "appearances", "players", "player_valuations", "profile_pages",
+    "clubs", "national_teams", "competitions", "countries", "competition_overrides",
+)
+
+
+def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in RAW_TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"create view {name} as select * from read_parquet('{path}')")
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    return columns, cursor.fetchall()
+
+
+def _norm(value):
+    if value is None:
+        return (0, "")
+    if isinstance(value, bool):
+        return (1, str(value))
+    if isinstance(value, float):
+        if math.isnan(value):
+            return (0, "")
+        return (2, f"{value:.9g}")
+    if isinstance(value, (int, decimal.Decimal)):
+        d = decimal.Decimal(value)
+        if d == d.to_integral_value():
+            return (2, str(int(d)))
+        return (2, f"{float(d):.9g}")
+    if isinstance(value, (datetime.date, datetime.datetime)):
+        return (3, value.isoformat())
+    return (4, str(value))
+
+
+def normalised(rows) -> list[tuple]:
+    return sorted(tuple(_norm(v) for v in row) for row in rows)
+
+
+def assert_same_rows(df, sql: str, root: str) -> None:
+    """``df`` holds exactly the rows (as a multiset) and the column names of ``sql`` over ``root``."""
+    columns, expected = duckdb_rows(sql, root)
+    assert df.columns == columns, f"columns differ:\n{df.columns}\n{columns}"
+    actual = [tuple(r) for r in df.collect()]
+    a, e = normalised(actual), normalised(expected)
+    if a != e:
+        missing = [r for r in e if r not in set(a)][:5]
+        extra = [r for r in a if r not in set(e)][:5]
+        raise AssertionError(f"{len(a)} rows vs {len(e)} expected; missing {missing}; extra {extra}")

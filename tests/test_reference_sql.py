@@ -1,0 +1,53 @@
+"""Each model job against the same model written as plain SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+from oracle import assert_same_rows
+
+from touchline.operators import competitions, facts, scores, staging, teams
+from touchline.operators.staging import with_staging
+from touchline.plans import queries
+
+CASES = [
+    (queries.stg_games, staging.STG_GAMES_SQL),
+    (queries.stg_game_events, staging.STG_GAME_EVENTS_SQL),
+    (queries.stg_game_lineups, staging.STG_GAME_LINEUPS_SQL),
+    (queries.stg_appearances, staging.STG_APPEARANCES_SQL),
+    (queries.stg_clubs, staging.STG_CLUBS_SQL),
+    (queries.stg_national_teams, staging.STG_NATIONAL_TEAMS_SQL),
+    (queries.stg_competitions, staging.STG_COMPETITIONS_SQL),
+    (queries.stg_countries, staging.STG_COUNTRIES_SQL),
+    (queries.stg_player_valuations, staging.STG_PLAYER_VALUATIONS_SQL),
+    (queries.fct_game_events, with_staging(facts.FCT_GAME_EVENTS_SQL)),
+    (queries.fct_game_lineups, with_staging(facts.FCT_GAME_LINEUPS_SQL)),
+    (queries.fct_player_valuations, with_staging(facts.FCT_PLAYER_VALUATIONS_SQL)),
+    (queries.fct_appearances, with_staging(facts.FCT_APPEARANCES_SQL)),
+    (queries.game_event_counts, with_staging(scores.GAME_EVENT_COUNTS_SQL)),
+    (queries.classify_score_format, with_staging(scores.CLASSIFY_SCORE_FORMAT_SQL)),
+    (queries.game_score_components, with_staging(scores.GAME_SCORE_COMPONENTS_SQL)),
+    (queries.game_results, with_staging(scores.GAME_RESULTS_SQL)),
+    (queries.current_teams, with_staging(teams.CURRENT_TEAMS_SQL)),
+    (queries.game_teams, with_staging(teams.GAME_TEAMS_SQL)),
+    (queries.latest_team_names, with_staging(teams.LATEST_TEAM_NAMES_SQL)),
+    (queries.inferred_teams, with_staging(teams.INFERRED_TEAMS_SQL)),
+    (queries.dim_teams, with_staging(teams.DIM_TEAMS_SQL)),
+    (queries.observed_competitions, with_staging(competitions.OBSERVED_COMPETITIONS_SQL)),
+    (queries.inferred_competitions, with_staging(competitions.INFERRED_COMPETITIONS_SQL)),
+    (queries.int_competitions, with_staging(competitions.INT_COMPETITIONS_SQL)),
+    (queries.dim_competitions, with_staging(competitions.DIM_COMPETITIONS_SQL)),
+    (queries.fct_games, with_staging(facts.FCT_GAMES_SQL)),
+    (queries.games_with_competition, with_staging(facts.GAMES_WITH_COMPETITION_SQL)),
+    (queries.team_perspectives, with_staging(facts.TEAM_PERSPECTIVES_SQL)),
+    (queries.team_games_enriched, with_staging(facts.TEAM_GAMES_ENRICHED_SQL)),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_matches_reference_sql(spark, small_dir, job, sql):
+    assert_same_rows(job(spark, small_dir), sql, small_dir)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import enrichment, players, scores
+from touchline.operators import analytics, approx, enrichment, graphs, learning, players, quality, ratings, scores
 from touchline.plans.models import WarehouseModels
 from touchline.sources.raw import read_table
 
@@ -210,3 +210,192 @@ def team_perspectives(spark: SparkSession, root: str) -> DataFrame:
 def team_games_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Flagship team-game fact: result, points, flags and goal bucket per side and game."""
     return _models(spark, root).fct_team_games_enriched()
+
+
+# quality checks
+
+
+def materialized_models(spark: SparkSession, root: str) -> WarehouseModels:
+    """Models with the ones read by several checks checkpointed, in dependency order.
+
+    The checks read the team dimension, the game fact and the team-game fact many
+    times; checkpointing them once keeps each check a short scan instead of a
+    rebuild of the whole chain.
+    """
+    from touchline.session import checkpoint_root
+
+    checkpoint_root(spark)
+    m = WarehouseModels(spark, root)
+    for name in ("dim_teams", "int_game_score_components", "fct_games", "dim_competitions",
+                 "fct_team_games_enriched", "dim_players", "fct_appearances"):
+        m.replace(name, m.model(name).checkpoint())
+    return m
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated values of the nine declared unique keys."""
+    return quality.check_unique_keys(materialized_models(spark, root).model)
+
+
+def check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the 22 declared not-null columns that hold NULLs."""
+    return quality.check_not_null_keys(materialized_models(spark, root).model)
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan keys of the eight declared relationships."""
+    return quality.check_relationships(materialized_models(spark, root).model)
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the four declared lists."""
+    return quality.check_declared_values(materialized_models(spark, root).model)
+
+
+def check_shootout_arithmetic(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciled shootout games whose goal parts do not add up."""
+    return quality.check_shootout_arithmetic(_models(spark, root).fct_games())
+
+
+def check_perspectives_mirror(spark: SparkSession, root: str) -> DataFrame:
+    """Games whose home and away rows disagree."""
+    return quality.check_perspectives_mirror(_models(spark, root).fct_team_games_enriched())
+
+
+def check_two_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Games without exactly one home and one away row of two distinct teams."""
+    return quality.check_two_perspectives(_models(spark, root).fct_team_games_enriched())
+
+
+def check_world_cup_reconciled(spark: SparkSession, root: str) -> DataFrame:
+    """World Cup games whose score does not reconcile with the event log."""
+    return quality.check_competition_reconciled(_models(spark, root).fct_games(), "FIWC")
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 47 declared checks with their failure counts."""
+    return quality.quality_report(materialized_models(spark, root).model)
+
+
+# reports
+
+
+def league_table(spark: SparkSession, root: str) -> DataFrame:
+    """Standings per league season."""
+    return analytics.league_table(_models(spark, root).fct_team_games_enriched())
+
+
+def team_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's last five results."""
+    return analytics.team_form(_models(spark, root).fct_team_games_enriched())
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Record of every pair of teams that met."""
+    return analytics.head_to_head(_models(spark, root).fct_team_games_enriched())
+
+
+def home_advantage(spark: SparkSession, root: str) -> DataFrame:
+    """Home win, draw and away win shares per competition."""
+    return analytics.home_advantage(_models(spark, root).fct_games())
+
+
+def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and season totals."""
+    return analytics.player_season_stats(_models(spark, root).fct_appearances())
+
+
+def top_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """Ten leading scorers of every competition season."""
+    m = _models(spark, root)
+    return analytics.top_scorers(m.stg("stg_appearances"), m.stg("stg_games"))
+
+
+def player_latest_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's latest and highest market value."""
+    return analytics.player_latest_valuation(_models(spark, root).stg("stg_player_valuations"))
+
+
+def player_valuation_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Value change between consecutive valuation dates."""
+    return analytics.player_valuation_changes(_models(spark, root).stg("stg_player_valuations"))
+
+
+def shootout_records(spark: SparkSession, root: str) -> DataFrame:
+    """Shootouts played, won and lost per team."""
+    return analytics.shootout_records(_models(spark, root).fct_games())
+
+
+def goal_minute_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per match period."""
+    return analytics.goal_minute_profile(_models(spark, root).stg("stg_game_events"))
+
+
+def cards_by_team_season(spark: SparkSession, root: str) -> DataFrame:
+    """Cards per team and season."""
+    m = _models(spark, root)
+    return analytics.cards_by_team_season(m.stg("stg_game_events"), m.stg("stg_games"))
+
+
+def score_format_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Games per competition and score format."""
+    return analytics.score_format_summary(_models(spark, root).fct_games())
+
+
+def dedupe_game_events(spark: SparkSession, root: str) -> DataFrame:
+    """Event fact without repeated rows."""
+    return analytics.dedupe_game_events(_models(spark, root).fct_game_events())
+
+
+def appearances_without_lineup(spark: SparkSession, root: str) -> DataFrame:
+    """Appearances missing from their game's lineup."""
+    m = _models(spark, root)
+    return analytics.appearances_without_lineup(m.stg("stg_appearances"), m.stg("stg_game_lineups"))
+
+
+# sketches
+
+
+def approx_players_per_competition(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct players per competition."""
+    return approx.approx_players_per_competition(_models(spark, root).stg("stg_appearances"))
+
+
+def approx_attendance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate attendance median and 90th percentile per competition."""
+    return approx.approx_attendance_quantiles(_models(spark, root).stg("stg_games"))
+
+
+def approx_busiest_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Teams in at least 5% of lineup rows."""
+    return approx.approx_busiest_teams(read_table(spark, root, "game_lineups"))
+
+
+# graphs, ratings and models
+
+
+def team_win_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of teams over the loser-to-winner graph."""
+    return graphs.page_rank(graphs.win_graph(_models(spark, root).stg("stg_games")))
+
+
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of players connected through shared lineups."""
+    return graphs.connected_components(graphs.squad_memberships(_models(spark, root).stg("stg_game_lineups")))
+
+
+def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Elo rating of every team after its dated, scored games."""
+    return ratings.team_elo_ratings(_models(spark, root).stg("stg_games"))
+
+
+def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome probabilities for the last two seasons' games."""
+    return learning.match_outcome_model(_models(spark, root).stg("stg_games"))
+
+
+def player_value_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted market values of held-out players."""
+    m = _models(spark, root)
+    latest = analytics.player_latest_valuation(m.stg("stg_player_valuations"))
+    return learning.player_value_model(m.stg("stg_players"), m.stg("stg_appearances"), latest)
