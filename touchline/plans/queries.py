@@ -399,3 +399,45 @@ def player_value_model(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
     latest = analytics.player_latest_valuation(m.stg("stg_player_valuations"))
     return learning.player_value_model(m.stg("stg_players"), m.stg("stg_appearances"), latest)
+
+
+# streams over the raw tables of a root
+
+
+def live_match_scores_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Final running goal tally per game after streaming the whole event log."""
+    from touchline.session import scratch_folder
+    from touchline.streaming import events
+
+    work = scratch_folder(spark, "live-match-scores")
+    query = events.live_match_scores(
+        spark, f"{root.rstrip('/')}/game_events.parquet", read_table(spark, root, "games"),
+        f"{work}/sink", f"{work}/checkpoint",
+    )
+    events.run_to_end(query)
+    return events.read_latest_snapshot(spark, f"{work}/sink")
+
+
+def stream_events_to_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Event fact written once per event by the streaming job."""
+    from touchline.session import scratch_folder
+    from touchline.streaming import events
+
+    work = scratch_folder(spark, "events-to-fact")
+    query = events.stream_events_to_fact(
+        spark, f"{root.rstrip('/')}/game_events.parquet", f"{work}/sink", f"{work}/checkpoint"
+    )
+    events.run_to_end(query)
+    return spark.read.parquet(f"{work}/sink")
+
+
+def stream_team_points(spark: SparkSession, root: str) -> DataFrame:
+    """Final running points per team after streaming all games."""
+    from touchline.session import scratch_folder
+    from touchline.streaming import events
+
+    work = scratch_folder(spark, "team-points")
+    query = events.stream_team_points(spark, f"{root.rstrip('/')}/games.parquet", f"{work}/sink",
+                                      f"{work}/checkpoint")
+    events.run_to_end(query)
+    return events.read_latest_snapshot(spark, f"{work}/sink")
