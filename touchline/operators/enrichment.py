@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -77,10 +76,11 @@ def append_full_names(spark: SparkSession, found: DataFrame, lookup_path: str) -
 
 def read_lookup(spark: SparkSession, lookup_path: str) -> DataFrame:
     """The stored lookup, or an empty one when it does not exist yet."""
-    try:
+    from touchline.sources.files import path_exists
+
+    if path_exists(lookup_path):
         return spark.read.schema(FULL_NAME_SCHEMA).parquet(lookup_path)
-    except AnalysisException:
-        return spark.createDataFrame([], FULL_NAME_SCHEMA)
+    return spark.createDataFrame([], FULL_NAME_SCHEMA)
 
 
 def enrich_player_full_names(spark: SparkSession, pages: DataFrame, lookup_path: str) -> DataFrame:

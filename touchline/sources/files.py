@@ -58,6 +58,14 @@ def _filesystem(path: str):
     return fs.LocalFileSystem(), path
 
 
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
+    from pyarrow import fs
+
+    filesystem, inner = _filesystem(path)
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(name, path, size_bytes)`` of every file directly in ``folder``, empty files included."""
     from pyarrow import fs
