@@ -127,8 +127,8 @@ def player_value_model(
 ) -> DataFrame:
     """Predicted latest market value of held-out players (integer id divisible by 5).
 
-    Gradient-boosted trees on log10 of the value, trained on the other registered
-    players that have a valuation.
+    Gradient-boosted trees on log10 of the value with absolute loss, trained on the
+    other registered players that have a valuation.
     """
     labels = latest_valuation.select(
         F.col("player_id").try_cast("int").alias("player_id"),
@@ -143,7 +143,9 @@ def player_value_model(
     numeric = ["height", "age", "last_season", "caps", "intl_goals", "apps", "goals", "assists", "minutes",
                "yellows", "competitions"]
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + numeric, outputCol="features")
-    gbt = GBTRegressor(maxIter=60, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=7)
+    # absolute loss fits the conditional median, the quantity the error is judged on;
+    # shallow trees and small steps keep the model from chasing noise
+    gbt = GBTRegressor(maxIter=20, maxDepth=2, stepSize=0.05, lossType="absolute", subsamplingRate=0.8, seed=7)
     model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(data.where(~held_out))
     predicted = model.transform(data.where(held_out))
     return predicted.select("player_id", F.pow(F.lit(10.0), F.col("prediction")).alias("predicted_value"))
