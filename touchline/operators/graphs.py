@@ -113,39 +113,61 @@ def squad_memberships(stg_game_lineups: DataFrame) -> DataFrame:
     return typed.select("player_id", F.struct("game_id", "team_id").alias("squad")).distinct()
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest id around that node."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_m"))
+    return (
+        both.join(smallest, "src")
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
+        F.col("src") != F.col("dst")
+    )
+    smallest = down.groupBy("src").agg(F.min("dst").alias("_m"))
+    neighbours = down.join(smallest, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    own = smallest.select("src", F.col("_m").alias("dst"))
+    return neighbours.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Smallest player id reachable from every player through shared squads: ``(player_id, component_id)``.
 
-    Minimum-label propagation on the player-squad graph: each round a squad takes the
-    smallest label of its players and each player the smallest label of its squads,
-    until no label changes. A squad is a bounded group (one team's players in one
-    game), so no round gathers an unbounded group in one task.
+    Each squad (one team's players in one game, a bounded group) first becomes a
+    star: every member is linked to the squad's smallest player. The player graph is
+    then contracted with alternating large-star and small-star rounds (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014), which end, after a number
+    of rounds logarithmic in the graph size, with every player linked straight to the
+    smallest id of its component. Each round is a few aggregates and joins over edge
+    lists, checkpointed so that the next round starts from stored edges.
     """
     spark = memberships.sparkSession
     checkpoint_root(spark)
-    edges = memberships.checkpoint()
-    labels = edges.select("player_id").distinct().withColumn("label", F.col("player_id")).checkpoint()
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        squad_label = (
-            edges.join(labels, "player_id").groupBy("squad").agg(F.min("label").alias("_squad_label"))
-        )
-        proposed = (
-            edges.join(squad_label, "squad")
-            .groupBy("player_id")
-            .agg(F.min("_squad_label").alias("_new"))
-        )
-        updated = labels.join(proposed, "player_id", "left").select(
-            "player_id",
-            F.least("label", F.coalesce("_new", F.col("label"))).alias("label"),
-            (F.coalesce("_new", F.col("label")) < F.col("label")).alias("_moved"),
-        )
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        moved = updated.where(F.col("_moved")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.drop("_moved")
-        if moved == 0:
+    members = memberships.checkpoint()
+    players = members.select("player_id").distinct()
+    squad_min = members.groupBy("squad").agg(F.min("player_id").alias("_root"))
+    edges = (
+        members.join(squad_min, "squad")
+        .where(F.col("player_id") != F.col("_root"))
+        .select(F.col("player_id").alias("src"), F.col("_root").alias("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    size = edges.count()
+    for _ in range(max_rounds):
+        updated = _small_star(_large_star(edges)).checkpoint()
+        new_size = updated.count()
+        unchanged = new_size == size and updated.exceptAll(edges).isEmpty()
+        edges, size = updated, new_size
+        if unchanged:
             break
-    return labels.select("player_id", F.col("label").alias("component_id"))
+    roots = edges.groupBy("src").agg(F.min("dst").alias("_root"))
+    return players.join(roots.withColumnRenamed("src", "player_id"), "player_id", "left").select(
+        "player_id", F.least("player_id", F.coalesce("_root", F.col("player_id"))).alias("component_id")
+    )
