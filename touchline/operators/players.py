@@ -54,6 +54,8 @@ def complete_player_names(stg_players: DataFrame) -> DataFrame:
 def inferred_players(stg_appearances: DataFrame, stg_players: DataFrame) -> DataFrame:
     """Players seen in appearances but not registered, with their greatest non-empty name.
 
+    ``stg_players`` may be any frame of registered ``player_id`` values.
+
     Names compare in binary code-point order, so ``Zed`` beats ``Abe`` and ``Á``
     sorts after ``Z``. A NULL player id forms one group of its own. Appearances are
     reduced to one row per player before the anti-join, so only distinct players

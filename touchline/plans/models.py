@@ -18,6 +18,7 @@ Lineage (each arrow a DataFrame function of :mod:`touchline.operators`)::
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import competitions as comp
 from touchline.operators import enrichment, facts, players, scores, staging, teams
@@ -166,10 +167,21 @@ class WarehouseModels:
 
     # marts ----------------------------------------------------------------------
 
+    def registered_player_ids(self) -> DataFrame:
+        """Ids of the registry, typed as staging types them; every one of them is in ``stg_players``.
+
+        Inferring players needs only these ids, so it does not pull in the name lookup
+        (and its page parsing) a second time.
+        """
+        return self._once(
+            "registered_player_ids",
+            lambda: self.raw("players").select(F.col("player_id").cast("int").alias("player_id")),
+        )
+
     def inferred_players(self) -> DataFrame:
         return self._once(
             "inferred_players",
-            lambda: players.inferred_players(self.stg("stg_appearances"), self.stg("stg_players")),
+            lambda: players.inferred_players(self.stg("stg_appearances"), self.registered_player_ids()),
         )
 
     def dim_players(self) -> DataFrame:
