@@ -204,7 +204,7 @@ def stg_players(raw: DataFrame, full_names: DataFrame) -> DataFrame:
     """Players typed, with display, first and last names completed from the lookup.
 
     ``full_names`` is ``(player_id, full_name)``; a player with k lookup rows
-    appears k times, as in the source model.
+    appears k times.
     """
     from touchline.operators.players import complete_names
 
