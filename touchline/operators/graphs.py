@@ -2,9 +2,10 @@
 
 Both graphs are bounded by the number of teams or player-squad memberships, not by
 the number of rows read, and both run as repeated join + aggregate rounds. The
-driver only holds one number per round (the convergence test). Every few rounds
-the working DataFrame is checkpointed to the shared checkpoint folder so that its
-lineage stays short and a lost executor recomputes one round, not all of them.
+driver only holds one number per round (the convergence test). Each round's result
+is written to the shared checkpoint folder and read back, so lineage stays short
+and a lost executor recomputes one round, not all of them; the previous round's
+folder is removed once the next one is stored.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint_root
+from touchline.session import Materialized, checkpoint_root, materialize
 
 DAMPING = 0.85
 #: Largest relative change of any rank at which PageRank stops; the distance to the
@@ -20,6 +21,8 @@ DAMPING = 0.85
 RANK_TOLERANCE = 1e-8
 MAX_RANK_ROUNDS = 500
 CHECKPOINT_EVERY = 5
+#: Power-iteration steps chained into one plan between checkpoints.
+STEPS_PER_ROUND = 8
 
 
 def win_graph(stg_games: DataFrame) -> DataFrame:
@@ -43,64 +46,67 @@ def win_graph(stg_games: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE,
-              max_rounds: int = MAX_RANK_ROUNDS) -> DataFrame:
+              max_rounds: int = MAX_RANK_ROUNDS, steps_per_round: int = STEPS_PER_ROUND) -> DataFrame:
     """PageRank ``(team_id, rank)`` of a weighted graph; ranks sum to 1.
 
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N)`` where ``W(u)`` is the
-    weight out of ``u`` and ``D`` the rank held by nodes without out-edges, iterated
-    to the fixed point (largest relative change below ``tolerance``).
+    weight out of ``u`` and ``D`` the rank held by nodes without out-edges.
+
+    With teleport and dangling mass both spread uniformly, ``r`` is proportional to
+    the fixed point of ``x = (1-d)/N + d * sum_u x(u) w(u,v) / W(u)`` in which the
+    dangling mass is simply dropped, so ``x`` needs no global sum per step. Several
+    steps are chained into one plan, the result is checkpointed, and the rounds stop
+    once the largest relative change of a step is below ``tolerance``; one final sum
+    normalises the ranks.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    nodes = (
-        edges.select(F.col("src").alias("team_id"))
-        .unionByName(edges.select(F.col("dst").alias("team_id")))
-        .distinct()
-        .checkpoint()
+    nodes = materialize(
+        edges.select(F.col("src").alias("team_id")).unionByName(edges.select(F.col("dst").alias("team_id"))).distinct(),
+        "rank-nodes",
     )
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    transitions = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share"))
-        .checkpoint()
+    transitions = materialize(
+        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("share")),
+        "rank-transitions",
     )
-    has_out = out_weight.select(F.col("src").alias("team_id"), F.lit(True).alias("_has_out"))
-    ranks = nodes.join(has_out, "team_id", "left").select(
-        "team_id", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint()
-    dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
+    teleport = F.lit((1.0 - damping) / n)
+
+    def step(x: DataFrame) -> DataFrame:
         incoming = (
-            transitions.join(ranks.select(F.col("team_id").alias("src"), F.col("rank").alias("_r")), "src")
+            transitions.join(x.select(F.col("team_id").alias("src"), F.col("x").alias("_x")), "src")
             .groupBy(F.col("dst").alias("team_id"))
-            .agg(F.sum(F.col("_r") * F.col("share")).alias("_in"))
+            .agg(F.sum(F.col("_x") * F.col("share")).alias("_in"))
+        )
+        # every node keeps a row (nodes without incoming edges get only the teleport share);
+        # ``x`` is read once per step, so chained steps form a linear plan
+        return nodes.join(incoming, "team_id", "left").select(
+            "team_id", (teleport + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
         )
-        new_rank = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
-        updated = ranks.join(incoming, "team_id", "left").select(
-            "team_id",
-            "_has_out",
-            new_rank.alias("rank"),
-            (F.abs(F.col("rank") - new_rank) / F.col("rank")).alias("_delta"),
+
+    x = nodes.select("team_id", F.lit(1.0 / n).alias("x"))
+    stored = None
+    for _ in range(max_rounds):
+        before_last = x
+        for _ in range(steps_per_round - 1):
+            before_last = step(before_last)
+        last = step(before_last)
+        compared = last.join(before_last.withColumnRenamed("x", "_prev"), "team_id").select(
+            "team_id", "x", (F.abs(F.col("x") - F.col("_prev")) / F.col("x")).alias("_delta")
         )
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        # one pass gives the convergence test and the dangling mass of the next round
-        stats = updated.agg(
-            F.max("_delta").alias("change"),
-            F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        ranks = updated.drop("_delta")
-        dangling = stats["dangling"]
-        if (stats["change"] or 0.0) < tolerance:
+        round_result = Materialized(compared, "rank-round")
+        if stored is not None:
+            stored.discard()
+        stored = round_result
+        change = stored.df.agg(F.max("_delta")).first()[0] or 0.0
+        x = stored.df.select("team_id", "x")
+        if change < tolerance:
             break
-    return ranks.select("team_id", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("team_id", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def squad_memberships(stg_game_lineups: DataFrame) -> DataFrame:
@@ -149,22 +155,25 @@ def connected_components(memberships: DataFrame, max_rounds: int = 200) -> DataF
     """
     spark = memberships.sparkSession
     checkpoint_root(spark)
-    members = memberships.checkpoint()
+    members = materialize(memberships, "squad-members")
     players = members.select("player_id").distinct()
     squad_min = members.groupBy("squad").agg(F.min("player_id").alias("_root"))
-    edges = (
+    stored = Materialized(
         members.join(squad_min, "squad")
         .where(F.col("player_id") != F.col("_root"))
         .select(F.col("player_id").alias("src"), F.col("_root").alias("dst"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "component-edges",
     )
+    edges = stored.df
     size = edges.count()
     for _ in range(max_rounds):
-        updated = _small_star(_large_star(edges)).checkpoint()
+        round_result = Materialized(_small_star(_large_star(edges)), "component-edges")
+        updated = round_result.df
         new_size = updated.count()
         unchanged = new_size == size and updated.exceptAll(edges).isEmpty()
-        edges, size = updated, new_size
+        stored.discard()
+        stored, edges, size = round_result, updated, new_size
         if unchanged:
             break
     roots = edges.groupBy("src").agg(F.min("dst").alias("_root"))

@@ -85,3 +85,29 @@ def _count():
 
 
 _counter = _count()
+
+
+class Materialized:
+    """A DataFrame written once below the checkpoint root and read back.
+
+    Writing to the shared folder cuts the lineage in a single job (an RDD checkpoint
+    of an uncached frame computes it twice), keeps the data columnar, and survives
+    lost executors. ``discard`` removes the folder again; only the job that wrote it
+    calls it, for intermediate rounds it no longer needs.
+    """
+
+    def __init__(self, df, name: str) -> None:
+        spark = df.sparkSession
+        self.path = scratch_folder(spark, name)
+        df.write.parquet(self.path)
+        self.df = spark.read.parquet(self.path)
+
+    def discard(self) -> None:
+        from touchline.sources.files import remove_folder
+
+        remove_folder(self.path)
+
+
+def materialize(df, name: str):
+    """``df`` written below the checkpoint root and read back (see :class:`Materialized`)."""
+    return Materialized(df, name).df

@@ -66,6 +66,12 @@ def path_exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound
 
 
+def remove_folder(path: str) -> None:
+    """Remove a folder and everything below it (for a job's own intermediate folders only)."""
+    filesystem, inner = _filesystem(path)
+    filesystem.delete_dir(inner)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(name, path, size_bytes)`` of every file directly in ``folder``, empty files included."""
     from pyarrow import fs
