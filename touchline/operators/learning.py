@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.ratings import INITIAL_RATING, elo_replay, rated_games
+from touchline.session import materialize
 
 #: Last season used for training; later seasons are predicted.
 LAST_TRAINING_SEASON = 2023
@@ -55,7 +56,7 @@ def match_outcome_model(stg_games: DataFrame) -> DataFrame:
     A multinomial logistic regression trained on seasons up to
     :data:`LAST_TRAINING_SEASON`; probabilities of each game sum to one.
     """
-    features = match_features(stg_games).checkpoint()
+    features = materialize(match_features(stg_games), "match-features")
     assembler = VectorAssembler(
         inputCols=["rating_gap", "home_experience", "away_experience"], outputCol="features"
     )
@@ -134,7 +135,8 @@ def player_value_model(
         F.col("player_id").try_cast("int").alias("player_id"),
         F.log10(F.greatest(F.col("latest_value").cast("double"), F.lit(1.0))).alias("label"),
     ).where(F.col("player_id").isNotNull())
-    data = player_features(stg_players, stg_appearances).join(labels, "player_id", "inner").checkpoint()
+    data = materialize(player_features(stg_players, stg_appearances).join(labels, "player_id", "inner"),
+                       "player-features")
     held_out = (F.col("player_id") % 5) == 0
     categorical = ["position", "sub_position", "foot", "league"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categorical]

@@ -219,16 +219,15 @@ def materialized_models(spark: SparkSession, root: str) -> WarehouseModels:
     """Models with the ones read by several checks checkpointed, in dependency order.
 
     The checks read the team dimension, the game fact and the team-game fact many
-    times; checkpointing them once keeps each check a short scan instead of a
-    rebuild of the whole chain.
+    times; writing each once below the checkpoint root (and reading it back) keeps
+    each check a short scan instead of a rebuild of the whole chain.
     """
-    from touchline.session import checkpoint_root
+    from touchline.session import materialize
 
-    checkpoint_root(spark)
     m = WarehouseModels(spark, root)
     for name in ("dim_teams", "int_game_score_components", "fct_games", "dim_competitions",
                  "fct_team_games_enriched", "dim_players", "fct_appearances"):
-        m.replace(name, m.model(name).checkpoint())
+        m.replace(name, materialize(m.model(name), name))
     return m
 
 
