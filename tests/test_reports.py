@@ -260,3 +260,47 @@ def test_busiest_teams(spark, small_dir):
             assert abs(got[club] - n / total) <= 0.005
         if n / total < 0.04:
             assert club not in got
+
+
+def test_season_summary(models):
+    fct = _rows(models.fct_games())
+    acc = defaultdict(lambda: {"games": 0, "goals": 0, "scored": 0, "shoot": 0, "rec": 0, "judged": 0})
+    for r in fct:
+        a = acc[(r["competition_id"], r["season"])]
+        a["games"] += 1
+        h = r["home_team_goals_excl_shootout"] if r["home_team_goals_excl_shootout"] is not None else r["home_team_goals"]
+        w = r["away_team_goals_excl_shootout"] if r["away_team_goals_excl_shootout"] is not None else r["away_team_goals"]
+        if h is not None and w is not None:
+            a["goals"] += h + w
+            a["scored"] += 1
+        a["shoot"] += r["went_to_shootout"] is True
+        if r["score_reconciled"] is not None:
+            a["judged"] += 1
+            a["rec"] += r["score_reconciled"]
+    got = {(r["competition_id"], r["season"]): r for r in _rows(analytics.season_summary(models.fct_games()))}
+    assert set(got) == set(acc)
+    for key, a in acc.items():
+        g = got[key]
+        assert (g["games"], g["goals"], g["shootouts"]) == (a["games"], a["goals"], a["shoot"])
+        if a["scored"]:
+            assert abs(g["goals_per_game"] - a["goals"] / a["scored"]) < 1e-12
+        if a["judged"]:
+            assert abs(g["reconciled_share"] - a["rec"] / a["judged"]) < 1e-12
+
+
+def test_player_minutes_share(models):
+    once = {r["appearance_id"]: r for r in _rows(models.fct_appearances()) if r["team_id"] is not None}
+    minutes = Counter()
+    for r in once.values():
+        minutes[(r["team_id"], r["season"], r["player_id"])] += r["minutes_played"] or 0
+    totals = Counter()
+    for (team, season, _), m in minutes.items():
+        totals[(team, season)] += m
+    got = {(r["team_id"], r["season"], r["player_id"]): r for r in
+           _rows(analytics.player_minutes_share(models.fct_appearances()))}
+    assert set(got) == set(minutes)
+    for key, m in minutes.items():
+        assert got[key]["minutes"] == m
+        total = totals[key[:2]]
+        if total:
+            assert abs(got[key]["share"] - m / total) < 1e-12

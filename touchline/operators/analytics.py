@@ -336,3 +336,52 @@ def appearances_without_lineup(stg_appearances: DataFrame, stg_game_lineups: Dat
     return missing.select("appearance_id", "game_id", "player_id", "player_club_id").dropDuplicates(
         ["appearance_id"]
     )
+
+
+def season_summary(fct_games: DataFrame) -> DataFrame:
+    """Per competition season: games, goals, goals per game, shootouts and share of reconciled scores.
+
+    Goals are the effective goals (shootout-free when known, else the source score)
+    of games with both values known; the reconciled share is over games whose
+    reconciliation is known. A monitoring view of each delivery's scores.
+    """
+    home = F.coalesce(F.col("home_team_goals_excl_shootout"), F.col("home_team_goals").cast("bigint"))
+    away = F.coalesce(F.col("away_team_goals_excl_shootout"), F.col("away_team_goals").cast("bigint"))
+    summary = fct_games.groupBy("competition_id", "season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.coalesce(F.sum(home + away), F.lit(0)).cast("bigint").alias("goals"),
+        F.count_if(home.isNotNull() & away.isNotNull()).alias("_scored"),
+        F.count_if(F.col("went_to_shootout")).alias("shootouts"),
+        F.count_if(F.col("score_reconciled")).alias("_reconciled"),
+        F.count("score_reconciled").alias("_judged"),
+    )
+    return summary.select(
+        "competition_id",
+        "season",
+        "games",
+        "goals",
+        (F.col("goals") / F.nullif(F.col("_scored"), F.lit(0))).cast("double").alias("goals_per_game"),
+        "shootouts",
+        (F.col("_reconciled") / F.nullif(F.col("_judged"), F.lit(0))).cast("double").alias("reconciled_share"),
+    )
+
+
+def player_minutes_share(fct_appearances: DataFrame) -> DataFrame:
+    """Each player's minutes per team and season and their share of the team's minutes.
+
+    Repeated appearance rows count once. The share divides by the team-season total,
+    a window over one squad's rows, so every window group is a bounded squad.
+    """
+    once = fct_appearances.where(F.col("team_id").isNotNull()).dropDuplicates(["appearance_id"])
+    minutes = once.groupBy("team_id", "season", "player_id").agg(
+        F.coalesce(F.sum("minutes_played"), F.lit(0)).cast("bigint").alias("minutes")
+    )
+    squad = Window.partitionBy("team_id", "season")
+    total = F.sum("minutes").over(squad)
+    return minutes.select(
+        "team_id",
+        "season",
+        "player_id",
+        "minutes",
+        (F.col("minutes") / F.nullif(total, F.lit(0))).cast("double").alias("share"),
+    )

@@ -440,3 +440,13 @@ def stream_team_points(spark: SparkSession, root: str) -> DataFrame:
                                       f"{work}/checkpoint")
     events.run_to_end(query)
     return events.read_latest_snapshot(spark, f"{work}/sink")
+
+
+def season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Games, goals, shootouts and reconciled share per competition season."""
+    return analytics.season_summary(_models(spark, root).fct_games())
+
+
+def player_minutes_share(spark: SparkSession, root: str) -> DataFrame:
+    """Players' minutes and share of their team's minutes per season."""
+    return analytics.player_minutes_share(_models(spark, root).fct_appearances())
