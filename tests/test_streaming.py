@@ -54,14 +54,14 @@ def test_goal_tally_is_the_same_after_a_restart(spark, small_dir, tmp_path, even
     once_src, once_sink, once_ckpt = str(tmp_path / "a_src"), str(tmp_path / "a_sink"), str(tmp_path / "a_ckpt")
     _feed(event_files, once_src)
     streams.run_to_end(streams.live_match_scores(spark, once_src, games, once_sink, once_ckpt))
-    once = {tuple(r) for r in streams.read_latest_snapshot(spark, once_sink).collect()}
+    once = {tuple(r) for r in streams.read_latest(spark, once_sink, ["game_id"]).collect()}
 
     src, sink, ckpt = str(tmp_path / "b_src"), str(tmp_path / "b_sink"), str(tmp_path / "b_ckpt")
     _feed(event_files[:3], src)
     streams.run_to_end(streams.live_match_scores(spark, src, games, sink, ckpt, files_per_batch=1))
     _feed(event_files[3:], src)
     streams.run_to_end(streams.live_match_scores(spark, src, games, sink, ckpt, files_per_batch=1))
-    restarted = {tuple(r) for r in streams.read_latest_snapshot(spark, sink).collect()}
+    restarted = {tuple(r) for r in streams.read_latest(spark, sink, ["game_id"]).collect()}
     assert once == restarted
 
     goals = {}
@@ -93,7 +93,7 @@ def test_team_points_stream(spark, small_dir, tmp_path):
     streams.run_to_end(streams.stream_team_points(spark, src, sink, ckpt))
     _feed(paths[1:], src)
     streams.run_to_end(streams.stream_team_points(spark, src, sink, ckpt))
-    got = {r["team_id"]: (r["games"], r["points"]) for r in streams.read_latest_snapshot(spark, sink).collect()}
+    got = {r["team_id"]: (r["games"], r["points"]) for r in streams.read_latest(spark, sink, ["team_id"]).collect()}
     expected = Counter()
     played = Counter()
     for g in read_table(spark, small_dir, "games").collect():

@@ -414,7 +414,7 @@ def live_match_scores_stream(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/sink", f"{work}/checkpoint",
     )
     events.run_to_end(query)
-    return events.read_latest_snapshot(spark, f"{work}/sink")
+    return events.read_latest(spark, f"{work}/sink", ["game_id"])
 
 
 def stream_events_to_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -439,7 +439,7 @@ def stream_team_points(spark: SparkSession, root: str) -> DataFrame:
     query = events.stream_team_points(spark, f"{root.rstrip('/')}/games.parquet", f"{work}/sink",
                                       f"{work}/checkpoint")
     events.run_to_end(query)
-    return events.read_latest_snapshot(spark, f"{work}/sink")
+    return events.read_latest(spark, f"{work}/sink", ["team_id"])
 
 
 def season_summary(spark: SparkSession, root: str) -> DataFrame:

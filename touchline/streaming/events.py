@@ -10,6 +10,10 @@ after the last committed batch, and the sinks are idempotent per batch.
 * :func:`live_match_scores` keeps a running goal tally per game and side.
 * :func:`stream_team_points` keeps running points per team from source scores.
 
+The two aggregates run in update mode: each micro-batch appends only the keys whose
+totals changed, tagged with the batch id, and :func:`read_latest` takes each key's
+newest row, so a batch never rewrites the whole result.
+
 Repeated events are dropped with ``dropDuplicates`` on the event id and no
 watermark, because an event may be repeated arbitrarily late; the state therefore
 holds one key per event id (RocksDB keeps it on disk).
@@ -17,8 +21,6 @@ holds one key per event id (RocksDB keeps it on disk).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,33 +99,22 @@ def stream_events_to_fact(
     )
 
 
-def _snapshot_writer(sink: str):
+def _changes_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # complete output mode: each batch carries the whole current result. Every
-        # attempt writes a folder of its own, so a batch replayed after a restart
-        # never touches earlier files; readers take the newest committed folder.
-        batch.write.parquet(f"{sink}/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        # update output mode: each batch carries only the keys whose totals changed.
+        # Rows are appended with their batch id; a batch replayed after a restart
+        # appends the same rows again, which readers collapse.
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
     return write
 
 
-def read_latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest complete result written by a snapshot sink (folders with a ``_SUCCESS`` marker)."""
-    from pyarrow import fs
-
-    from touchline.sources.files import _filesystem
-
-    filesystem, inner = _filesystem(sink)
-    folders = sorted(
-        info.base_name
-        for info in filesystem.get_file_info(fs.FileSelector(inner, recursive=False))
-        if info.type == fs.FileType.Directory
-    )
-    committed = [f for f in folders if filesystem.get_file_info(f"{inner.rstrip('/')}/{f}/_SUCCESS").type
-                 == fs.FileType.File]
-    if not committed:
-        raise FileNotFoundError(f"no committed result below {sink}")
-    return spark.read.parquet(f"{sink.rstrip('/')}/{committed[-1]}")
+def read_latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """Current result of an update-mode sink: for each key, its row from the latest batch."""
+    changes = spark.read.parquet(sink)
+    values = [c for c in changes.columns if c not in keys and c != "_batch"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def live_match_scores(
@@ -152,8 +143,8 @@ def live_match_scores(
         F.count_if(~home & ~away).alias("other_goals"),
     )
     return (
-        tally.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(sink))
+        tally.writeStream.outputMode("update")
+        .foreachBatch(_changes_writer(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -180,8 +171,8 @@ def stream_team_points(
         .agg(F.count(F.lit(1)).alias("games"), F.sum("points").cast("bigint").alias("points"))
     )
     return (
-        points.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(sink))
+        points.writeStream.outputMode("update")
+        .foreachBatch(_changes_writer(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
