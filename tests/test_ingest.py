@@ -112,3 +112,15 @@ def test_run_audit_folds_the_status_log(spark):
     assert runs["b"]["status"] == "FAILED" and runs["b"]["total_rows"] is None
     assert len(runs["b"]["error_message"]) == 8000
     assert runs["c"]["finished_at_utc"] is None and runs["c"]["status"] == "RUNNING"
+
+
+def test_override_seed_is_typed(spark, scratch):
+    # made-up override rows: one with a country, one without
+    text = (
+        "competition_id,competition_name,sub_type,competition_type,country_id,country_name,domestic_league_code,"
+        "confederation\nX1,Cup One,cup,domestic_cup,7,Land,L1,uefa\nX2,Tour,friendly,other,,,,global\n"
+    )
+    path = _write(os.path.join(scratch, "overrides.csv"), text)
+    rows = {r["competition_id"]: r for r in seeds.load_seed(spark, path, seeds.OVERRIDE_SCHEMA).collect()}
+    assert rows["X1"]["country_id"] == 7 and rows["X2"]["country_id"] is None
+    assert rows["X2"]["competition_type"] == "other"
