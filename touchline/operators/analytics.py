@@ -141,11 +141,11 @@ def home_advantage(fct_games: DataFrame) -> DataFrame:
 def player_season_stats(fct_appearances: DataFrame) -> DataFrame:
     """Per player and season: appearances, goals, assists, minutes and cards, each appearance once.
 
-    Repeated appearance rows are identical, so one shuffle on (player, season) lets
-    the duplicates be dropped and the totals summed in the same partitions.
+    Repeated appearance rows are identical. Grouping by appearance first lets every
+    task collapse its copies before the shuffle, however many copies one appearance
+    has; the second grouping then sums at most one row per appearance.
     """
-    clustered = fct_appearances.repartition("player_id", "season")
-    once = clustered.groupBy("player_id", "season", "appearance_id").agg(
+    once = fct_appearances.groupBy("player_id", "season", "appearance_id").agg(
         *[F.first(c).alias(c) for c in ("goals", "assists", "minutes_played", "yellow_cards", "red_cards")]
     )
 
