@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same_rows
 
-from touchline.operators import competitions, facts, scores, staging, teams
+from touchline.operators import analytics, competitions, facts, scores, staging, teams
 from touchline.operators.staging import with_staging
 from touchline.plans import queries
 
@@ -40,6 +40,15 @@ CASES = [
     (queries.games_with_competition, with_staging(facts.GAMES_WITH_COMPETITION_SQL)),
     (queries.team_perspectives, with_staging(facts.TEAM_PERSPECTIVES_SQL)),
     (queries.team_games_enriched, with_staging(facts.TEAM_GAMES_ENRICHED_SQL)),
+    (queries.league_table, with_staging(analytics.LEAGUE_TABLE_SQL)),
+    (queries.head_to_head, with_staging(analytics.HEAD_TO_HEAD_SQL)),
+    (queries.home_advantage, with_staging(analytics.HOME_ADVANTAGE_SQL)),
+    (queries.score_format_summary, with_staging(analytics.SCORE_FORMAT_SUMMARY_SQL)),
+    (queries.shootout_records, with_staging(analytics.SHOOTOUT_RECORDS_SQL)),
+    (queries.cards_by_team_season, with_staging(analytics.CARDS_BY_TEAM_SEASON_SQL)),
+    (queries.player_latest_valuation, with_staging(analytics.PLAYER_LATEST_VALUATION_SQL)),
+    (queries.player_valuation_changes, with_staging(analytics.PLAYER_VALUATION_CHANGES_SQL)),
+    (queries.dedupe_game_events, with_staging(analytics.DEDUPE_GAME_EVENTS_SQL)),
 ]
 
 
