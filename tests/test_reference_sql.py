@@ -49,6 +49,10 @@ CASES = [
     (queries.player_latest_valuation, with_staging(analytics.PLAYER_LATEST_VALUATION_SQL)),
     (queries.player_valuation_changes, with_staging(analytics.PLAYER_VALUATION_CHANGES_SQL)),
     (queries.dedupe_game_events, with_staging(analytics.DEDUPE_GAME_EVENTS_SQL)),
+    (queries.player_season_stats, with_staging(analytics.PLAYER_SEASON_STATS_SQL)),
+    (queries.top_scorers, with_staging(analytics.TOP_SCORERS_SQL)),
+    (queries.goal_minute_profile, with_staging(analytics.GOAL_MINUTE_PROFILE_SQL)),
+    (queries.appearances_without_lineup, with_staging(analytics.APPEARANCES_WITHOUT_LINEUP_SQL)),
 ]
 
 

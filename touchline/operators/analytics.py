@@ -512,3 +512,53 @@ events as (
     from stg_game_events
 )
 select * from events"""
+
+PLAYER_SEASON_STATS_SQL = _marts("""
+once as (select distinct * from fct_appearances)
+select player_id, season, count(distinct appearance_id) as appearances,
+       cast(coalesce(sum(goals), 0) as bigint) as goals, cast(coalesce(sum(assists), 0) as bigint) as assists,
+       cast(coalesce(sum(minutes_played), 0) as bigint) as minutes_played,
+       cast(coalesce(sum(yellow_cards), 0) as bigint) as yellow_cards,
+       cast(coalesce(sum(red_cards), 0) as bigint) as red_cards
+from once group by player_id, season""")
+
+TOP_SCORERS_SQL = """
+once as (
+    select distinct a.appearance_id, a.competition_id, g.season, a.player_id, a.goals
+    from stg_appearances a join stg_games g on g.game_id = a.game_id
+    where g.season is not null
+),
+totals as (
+    select competition_id, season, player_id, cast(sum(goals) as bigint) as goals
+    from once group by competition_id, season, player_id
+),
+ranked as (
+    select competition_id, season,
+           cast(row_number() over (partition by competition_id, season order by goals desc, player_id) as integer)
+               as rank,
+           player_id, goals
+    from totals where goals > 0
+)
+select * from ranked where rank <= 10"""
+
+GOAL_MINUTE_PROFILE_SQL = """
+goals as (
+    select distinct game_event_id,
+           case when minute < 1 then 'other' when minute <= 15 then '1-15' when minute <= 30 then '16-30'
+                when minute <= 45 then '31-45' when minute <= 60 then '46-60' when minute <= 75 then '61-75'
+                when minute <= 90 then '76-90' else '90+' end as period
+    from stg_game_events where event_type = 'Goals'
+),
+per_period as (select period, count(*) as goals from goals group by period)
+select period, goals, cast(goals as double) / sum(goals) over () as share from per_period"""
+
+APPEARANCES_WITHOUT_LINEUP_SQL = """
+listed as (
+    select distinct cast(game_id as integer) as game_id, cast(player_id as integer) as player_id
+    from stg_game_lineups
+),
+once as (select distinct appearance_id, game_id, player_id, player_club_id from stg_appearances)
+select a.appearance_id, a.game_id, a.player_id, a.player_club_id
+from once a
+where exists (select 1 from listed l where l.game_id = a.game_id)
+  and not exists (select 1 from listed l where l.game_id = a.game_id and l.player_id = a.player_id)"""
