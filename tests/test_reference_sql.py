@@ -8,6 +8,7 @@ from oracle import assert_same_rows
 from touchline.operators import analytics, competitions, facts, scores, staging, teams
 from touchline.operators.staging import with_staging
 from touchline.plans import queries
+from touchline.streaming import events
 
 CASES = [
     (queries.stg_games, staging.STG_GAMES_SQL),
@@ -53,6 +54,11 @@ CASES = [
     (queries.top_scorers, with_staging(analytics.TOP_SCORERS_SQL)),
     (queries.goal_minute_profile, with_staging(analytics.GOAL_MINUTE_PROFILE_SQL)),
     (queries.appearances_without_lineup, with_staging(analytics.APPEARANCES_WITHOUT_LINEUP_SQL)),
+    (queries.season_summary, with_staging(analytics.SEASON_SUMMARY_SQL)),
+    (queries.player_minutes_share, with_staging(analytics.PLAYER_MINUTES_SHARE_SQL)),
+    (queries.live_match_scores_stream, with_staging(events.LIVE_MATCH_SCORES_SQL)),
+    (queries.stream_events_to_fact, with_staging(events.STREAM_EVENTS_TO_FACT_SQL)),
+    (queries.stream_team_points, with_staging(events.STREAM_TEAM_POINTS_SQL)),
 ]
 
 

@@ -562,3 +562,34 @@ select a.appearance_id, a.game_id, a.player_id, a.player_club_id
 from once a
 where exists (select 1 from listed l where l.game_id = a.game_id)
   and not exists (select 1 from listed l where l.game_id = a.game_id and l.player_id = a.player_id)"""
+
+SEASON_SUMMARY_SQL = _marts("""
+effective as (
+    select competition_id, season, went_to_shootout, score_reconciled,
+           coalesce(home_team_goals_excl_shootout, home_team_goals) as h,
+           coalesce(away_team_goals_excl_shootout, away_team_goals) as a
+    from fct_games
+),
+summary as (
+    select competition_id, season, count(*) as games,
+           cast(coalesce(sum(h + a), 0) as bigint) as goals,
+           count(*) filter (where h is not null and a is not null) as scored,
+           count(*) filter (where went_to_shootout) as shootouts,
+           count(*) filter (where score_reconciled) as reconciled,
+           count(score_reconciled) as judged
+    from effective group by competition_id, season
+)
+select competition_id, season, games, goals,
+       cast(goals as double) / nullif(scored, 0) as goals_per_game, shootouts,
+       cast(reconciled as double) / nullif(judged, 0) as reconciled_share
+from summary""")
+
+PLAYER_MINUTES_SHARE_SQL = _marts("""
+once as (select distinct * from fct_appearances where team_id is not null),
+minutes as (
+    select team_id, season, player_id, cast(coalesce(sum(minutes_played), 0) as bigint) as minutes
+    from once group by team_id, season, player_id
+)
+select team_id, season, player_id, minutes,
+       cast(minutes as double) / nullif(sum(minutes) over (partition by team_id, season), 0) as share
+from minutes""")
