@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same_rows
 
-from touchline.operators import analytics, competitions, facts, scores, staging, teams
+from touchline.operators import analytics, competitions, facts, players, scores, staging, teams
 from touchline.operators.staging import with_staging
 from touchline.plans import queries
 from touchline.streaming import events
@@ -54,6 +54,7 @@ CASES = [
     (queries.top_scorers, with_staging(analytics.TOP_SCORERS_SQL)),
     (queries.goal_minute_profile, with_staging(analytics.GOAL_MINUTE_PROFILE_SQL)),
     (queries.appearances_without_lineup, with_staging(analytics.APPEARANCES_WITHOUT_LINEUP_SQL)),
+    (queries.inferred_players, with_staging(players.INFERRED_PLAYERS_SQL)),
     (queries.season_summary, with_staging(analytics.SEASON_SUMMARY_SQL)),
     (queries.player_minutes_share, with_staging(analytics.PLAYER_MINUTES_SHARE_SQL)),
     (queries.live_match_scores_stream, with_staging(events.LIVE_MATCH_SCORES_SQL)),
