@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from touchline.operators import analytics, graphs, learning, ratings
+from touchline.operators.components import component_labels
 from touchline.plans.models import WarehouseModels
 
 
@@ -162,3 +163,27 @@ def test_player_value_model_beats_the_training_median(models):
     base_err = sorted(abs(median - labels[p]) for p in held_out)
     assert all(v > 0 for v in got.values())
     assert np.median(model_err) <= np.median(base_err)
+
+
+def test_components_of_random_graphs_match_a_search(spark):
+    rng = np.random.default_rng(5)
+    for nodes, links in ((40, 25), (300, 290), (60, 0)):
+        edges = [(int(a), int(b)) for a, b in rng.integers(0, nodes, (links, 2))] + [(i, i + 1) for i in range(1000, 1060)]
+        root = {n: n for e in edges for n in e if e[0] != e[1]}
+        changed = True
+        while changed:
+            changed = False
+            for a, b in edges:
+                if a != b and root[a] != root[b]:
+                    root[a] = root[b] = min(root[a], root[b])
+                    changed = True
+        got = component_labels(spark.createDataFrame(edges, "src long, dst long")).collect()
+        assert {r["node"]: r["component"] for r in got} == root and len(got) == len(root)
+
+
+def test_graph_jobs_raise_when_unfinished(spark):
+    chain = spark.range(200).selectExpr("id as src", "id + 1 as dst")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        component_labels(chain, max_rounds=1)
+    with pytest.raises(RuntimeError, match="still change"):
+        graphs.page_rank(chain.selectExpr("src", "dst", "1.0D as weight"), max_rounds=1)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.components import MAX_ROUNDS, component_labels
 from touchline.session import Materialized, checkpoint_root, materialize
 
 DAMPING = 0.85
@@ -105,6 +106,8 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RAN
         x = stored.df.select("team_id", "x")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change:.1e} after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("team_id", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -119,64 +122,17 @@ def squad_memberships(stg_game_lineups: DataFrame) -> DataFrame:
     return typed.select("player_id", F.struct("game_id", "team_id").alias("squad")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the smallest id around that node."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_m"))
-    return (
-        both.join(smallest, "src")
-        .where(F.col("dst") > F.col("src"))
-        .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
-    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
-        F.col("src") != F.col("dst")
-    )
-    smallest = down.groupBy("src").agg(F.min("dst").alias("_m"))
-    neighbours = down.join(smallest, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-    own = smallest.select("src", F.col("_m").alias("dst"))
-    return neighbours.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
-
-
-def connected_components(memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Smallest player id reachable from every player through shared squads: ``(player_id, component_id)``.
 
-    Each squad (one team's players in one game, a bounded group) first becomes a
-    star: every member is linked to the squad's smallest player. The player graph is
-    then contracted with alternating large-star and small-star rounds (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014), which end, after a number
-    of rounds logarithmic in the graph size, with every player linked straight to the
-    smallest id of its component. Each round is a few aggregates and joins over edge
-    lists, checkpointed so that the next round starts from stored edges.
+    Each squad (one team's players in one game, a bounded group) becomes a star: every
+    member is linked to the squad's smallest player. The links are then contracted
+    (:func:`touchline.operators.components.component_labels`).
     """
-    spark = memberships.sparkSession
-    checkpoint_root(spark)
     members = materialize(memberships, "squad-members")
-    players = members.select("player_id").distinct()
-    squad_min = members.groupBy("squad").agg(F.min("player_id").alias("_root"))
-    stored = Materialized(
-        members.join(squad_min, "squad")
-        .where(F.col("player_id") != F.col("_root"))
-        .select(F.col("player_id").alias("src"), F.col("_root").alias("dst"))
-        .distinct(),
-        "component-edges",
-    )
-    edges = stored.df
-    size = edges.count()
-    for _ in range(max_rounds):
-        round_result = Materialized(_small_star(_large_star(edges)), "component-edges")
-        updated = round_result.df
-        new_size = updated.count()
-        unchanged = new_size == size and updated.exceptAll(edges).isEmpty()
-        stored.discard()
-        stored, edges, size = round_result, updated, new_size
-        if unchanged:
-            break
-    roots = edges.groupBy("src").agg(F.min("dst").alias("_root"))
-    return players.join(roots.withColumnRenamed("src", "player_id"), "player_id", "left").select(
-        "player_id", F.least("player_id", F.coalesce("_root", F.col("player_id"))).alias("component_id")
+    smallest = members.groupBy("squad").agg(F.min("player_id").alias("dst"))
+    links = members.join(smallest, "squad").select(F.col("player_id").alias("src"), "dst")
+    labels = component_labels(links, max_rounds).withColumnRenamed("node", "player_id")
+    return members.select("player_id").distinct().join(labels, "player_id", "left").select(
+        "player_id", F.coalesce("component", "player_id").alias("component_id")
     )

@@ -9,6 +9,7 @@ small runtime side into broadcast joins and splits skewed join partitions
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,7 +64,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     folder = tempfile.mkdtemp(prefix="touchline-ckpt-")
     sc.setCheckpointDir(folder)
