@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.session import Materialized
 
-#: The node count at least halves each round, so this is beyond any graph that can be stored.
+#: The nodes left fall by a constant factor each round, so this is beyond any graph that can be stored.
 MAX_ROUNDS = 100
 
 
+def _ranked(node: str) -> Column:
+    """A node behind its hash: an order in which chains of ever smaller neighbours are short."""
+    return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
+
+
 def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """The smallest node reachable from each node that has an edge: ``(node, component)``.
 
     ``edges`` holds pairs ``(src, dst)`` in any direction; loops and missing ends are left out.
-    Each round hooks every node to its smallest neighbour, follows two hops of these links,
-    and keeps the edges between different results. Every node that is not the smallest
-    around it disappears, so rounds grow with the logarithm of the nodes. Edges
-    are only grouped by partial aggregates and joined on plain keys, where adaptive execution
+    Each round hooks every node to its first neighbour in hash order, follows two hops of
+    these links, and keeps the edges between different results, so rounds grow with the
+    logarithm of the nodes. Edges are only grouped by partial aggregates and joined on plain keys, where adaptive execution
     splits a node with very many neighbours. Raises ``RuntimeError`` rather than return
     unfinished components.
     """
@@ -31,11 +35,11 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
             stored.discard()
             if labels is None:
                 return edges.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
-            return labels.df
+            return _smallest(labels.df)
         both = stored.df.unionByName(stored.df.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         hooks = Materialized(
-            both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_near")).select(
-                "node", F.least("node", "_near").alias("parent")
+            both.groupBy(F.col("src").alias("node")).agg(F.min(_ranked("dst")).alias("_near")).select(
+                "node", F.least(_ranked("node"), "_near")["node"].alias("parent")
             ),
             "component-hooks",
         )
@@ -62,3 +66,9 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         hooks.discard()
         stored, labels = next_edges, next_labels
     raise RuntimeError(f"components are unfinished after {max_rounds} rounds")
+
+
+def _smallest(labels: DataFrame) -> DataFrame:
+    """Name each component after its smallest node."""
+    names = labels.groupBy("component").agg(F.min("node").alias("_name"))
+    return labels.join(names, "component").select("node", F.col("_name").alias("component"))
