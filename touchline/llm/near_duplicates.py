@@ -5,22 +5,20 @@ registers meet in a bucket. Small buckets compare their members directly. A larg
 compares all members with one pivot only, which takes as many comparisons as members, and hands
 on only what that leaves open, so no large group is ever compared pair by pair.
 
-What stays open: two members that are both linked to the pivot are connected already. If y is
-not linked to pivot c, then a partner x of y either shares with it a shingle that c lacks, or is
-smaller than c and lacks much of the same part of c. The first kind meets in new buckets, one
-for each added shingle; the second is joined on the missing shingles. Members far from the
-pivot cannot be linked to near ones (Jaccard distance obeys the triangle inequality) and
-go on in buckets of their own, split by a second band so that chance meetings fall apart.
+What stays open: two members that are both linked to the pivot are connected already. If one is
+not, a link between them requires that they differ from the pivot in the same way in many places,
+and an index of these differences finds the pairs. Members far from the pivot cannot be linked to
+near ones (Jaccard distance obeys the triangle inequality) and go on in buckets of their own,
+split by a second band so that chance meetings fall apart.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.setsketch import REGISTERS, joint_similarity, sketch
@@ -32,8 +30,7 @@ WORDS = 5
 PERCENT = 85
 #: Registers in a band. With 32 bands a pair of similarity 0.85 misses all of them once in 10^10.
 BAND = 4
-#: Largest bucket whose members are compared with each other directly. It doubles each round: buckets of later
-#: rounds hold the few members that pivots left open, and many of them hold the same ones.
+#: Largest bucket whose members are compared with each other directly.
 SMALL_BUCKET = 8
 #: Second bands by which members far from a pivot are split. A linked pair shares over half of its bands, and
 #: every bucket uses other ones, so it meets again.
@@ -134,26 +131,35 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, pivots: bool) -> DataFrame:
     return pairs.join(named[1], "b").join(named[0], "a").select("a", "b", "sa", "sb").mapInArrow(_compared(pivots), schema)
 
 
-def _deletions(compared: DataFrame, share: float) -> DataFrame:
-    """Pairs of the second kind: both lack the same part of the pivot, and one is smaller than it."""
-    added, missing = F.size("added"), F.size("missing")
-    size = F.col("together") - missing
-    near = compared.where(missing > 0).select(
-        "a", "b", "linked", "missing", size.alias("n"), added.alias("plus"), missing.alias("minus"),
-        (F.col("together") - added).alias("pivot_n"),
+def _open_pairs(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a pivot's near members that may be linked although one of them is not linked to the pivot.
+
+    A member differs from the pivot by the shingles it adds and those it lacks. For a link, two members must
+    share a number of these differences that follows from their sizes. With the differences of each
+    member in one common order, rarest first, such a pair then shares one among the first few of both.
+    """
+    share = (100 - percent) / (100 + percent)
+    size, pivot = F.col("together") - F.size("missing"), F.col("together") - F.size("added")
+    tagged = F.concat(F.transform("added", lambda e: F.struct(F.lit(1).alias("kind"), e.alias("e"))),
+                      F.transform("missing", lambda e: F.struct(F.lit(0).alias("kind"), e.alias("e"))))
+    near = compared.where(100 * F.col("common") >= 55 * F.col("together")).select(
+        "a", F.col("b").alias("id"), "linked", size.alias("n"), pivot.alias("pivot"), tagged.alias("differences"))
+    rows = near.select("a", "id", "linked", "n", "pivot", F.size("differences").alias("d"), F.explode("differences").alias("x"))
+    spread = rows.groupBy("a", "x").agg(F.count("*").alias("times"), F.bool_and("linked").alias("settled"))
+    order = Window.partitionBy("a", "id").orderBy("times", "x")
+    # the fewest differences to share: with a partner not linked to the pivot, and with one that is
+    d, n = F.col("d"), F.col("n")
+    fewest = (d + share * (F.col("pivot") - n)) / 2
+    fewest = F.when(F.col("linked"), fewest).otherwise(F.least(fewest, d - share * n * (1 + 100 / percent)))
+    first = (
+        rows.join(spread, ["a", "x"]).withColumn("place", F.row_number().over(order))
+        .where((F.col("times") > 1) & ~F.col("settled") & (F.col("place") <= d - F.greatest(fewest, F.lit(1.0)) + 1.001))
     )
-    over = F.col("plus") + F.col("minus") - share * (F.col("n") + F.col("pivot_n"))
-    x = near.where(F.col("n") < F.col("pivot_n")).select(
-        "a", F.explode("missing").alias("e"), F.col("b").alias("x"), F.col("n").alias("nx"), F.col("plus").alias("px"),
-        F.col("minus").alias("mx"), F.col("pivot_n").alias("np"))
-    # the most that any partner can be smaller than the pivot is the share that a link allows
-    y = near.where(~F.col("linked") & (over <= (1 - share) * F.col("pivot_n") * 0.3)).select(
-        "a", F.explode("missing").alias("e"), F.col("b").alias("y"), F.col("n").alias("ny"), F.col("plus").alias("py"),
-        F.col("minus").alias("my"), over.alias("over"))
-    small_enough = (F.col("np") - F.col("nx")) * (1 - share) >= F.col("over")
-    apart = F.col("px") + F.col("py") + F.abs(F.col("mx") - F.col("my"))
-    met = x.join(y, ["a", "e"]).where((F.col("x") != F.col("y")) & small_enough & (apart <= share * (F.col("nx") + F.col("ny"))))
-    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    x, y = (first.select("a", "x", *(F.col(c).alias(c + k) for c in ("id", "linked", "n", "d", "place"))) for k in "xy")
+    shared = F.ceil((F.col("dx") + F.col("dy") - share * (F.col("nx") + F.col("ny"))) / 2 - 1e-6)
+    fits = (F.col("idx") < F.col("idy")) & ~(F.col("linkedx") & F.col("linkedy")) & (
+        F.col("placex") <= F.col("dx") - shared + 1) & (F.col("placey") <= F.col("dy") - shared + 1)
+    return x.join(y, ["a", "x"]).where(fits).select(F.col("idx").alias("a"), F.col("idy").alias("b")).distinct()
 
 
 def near_duplicate_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -161,22 +167,21 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, words: int, percen
 
     ``classes`` holds ``(doc_id, n_shingles, registers, bands)`` of one document a class.
     """
-    share = (100 - percent) / (100 + percent)
     sizes = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
     signatures = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "registers")
     buckets = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
     sets: DataFrame | None = None
     links: list[DataFrame] = []
-    for largest in (SMALL_BUCKET << k for k in itertools.count()):
+    while True:
         counts = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
         met = materialize(buckets.join(counts, "bucket").join(sizes, "id"), "near-buckets")
         if met.isEmpty():
             break
-        few = met.where(F.col("members") <= largest)
+        few = met.where(F.col("members") <= SMALL_BUCKET)
         left, right = (few.select("bucket", F.col("id").alias(c), F.col("n").alias(f"n{c}")) for c in ("a", "b"))
         fits = (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")) & (F.col("a") < F.col("b"))
         pairs = left.join(right, "bucket").where(fits).select("a", "b").distinct()
-        many = met.where(F.col("members") > largest)
+        many = met.where(F.col("members") > SMALL_BUCKET)
         # the pivot is the member with the most company: an original has more near copies than its copies have
         company = many.groupBy("id").agg(F.sum("members").alias("company"))
         ranked = many.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("best"))
@@ -196,21 +201,17 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, words: int, percen
                                .dropDuplicates(["id"]), "near-sets")
         linked = 100 * F.col("common") >= percent * F.col("together")
         compared = materialize(_with_sets(spoke_pairs, sets, True).withColumn("linked", linked), "near-compared")
-        more = _deletions(compared, share)
+        more = _open_pairs(compared, percent)
         confirmed = _with_sets(likely.unionByName(more), sets, False).where(linked)
         links.append(materialize(
             confirmed.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
                 compared.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))),
             "near-links"))
-        added = compared.select("a", "linked", F.col("b").alias("id"), F.explode("added").alias("e"))
-        open_lists = added.groupBy("a", "e").agg(F.count("*").alias("k"), F.bool_and("linked").alias("done")).where("k > 1 and not done")
-        near = added.join(open_lists, ["a", "e"]).select(F.xxhash64("a", "e").alias("bucket"), "id")
         apart = compared.where(100 * F.col("common") <= (2 * percent - 100) * F.col("together")).select("a", "b")
         far = spokes.join(apart, ["a", "b"]).select("bucket", F.col("b").alias("doc_id")).join(classes.select("doc_id", "bands"), "doc_id")
         finer = F.transform(F.sequence(F.lit(0), F.lit(SPLITS - 1)), lambda k: F.xxhash64(
             "bucket", F.element_at("bands", (F.pmod(F.hash("bucket"), F.lit(REGISTERS // BAND)) + k) % (REGISTERS // BAND) + 1)))
-        far = far.select(F.explode(finer).alias("bucket"), F.col("doc_id").alias("id"))
-        buckets = near.unionByName(far)
+        buckets = far.select(F.explode(finer).alias("bucket"), F.col("doc_id").alias("id"))
     found = docs.sparkSession.createDataFrame([], "src long, dst long")
     for part in links:
         found = found.unionByName(part)
