@@ -385,211 +385,3 @@ def player_minutes_share(fct_appearances: DataFrame) -> DataFrame:
         "minutes",
         (F.col("minutes") / F.nullif(total, F.lit(0))).cast("double").alias("share"),
     )
-
-
-# Reference SQL over the staged tables and marts (used by the tests); it builds on the
-# mart expressions of ``touchline.operators.facts``.
-
-
-def _marts(body: str) -> str:
-    from touchline.operators.facts import MARTS_CTE
-
-    return MARTS_CTE + ",\n" + body
-
-
-LEAGUE_TABLE_SQL = _marts("""
-standings as (
-    select competition_id, season, team_id,
-           count(*) as played,
-           count(*) filter (where result = 'win') as won,
-           count(*) filter (where result = 'draw') as drawn,
-           count(*) filter (where result = 'loss') as lost,
-           cast(coalesce(sum(goals_for), 0) as bigint) as goals_for,
-           cast(coalesce(sum(goals_against), 0) as bigint) as goals_against,
-           cast(coalesce(sum(points), 0) as bigint) as points
-    from fct_team_games_enriched
-    where competition_type = 'domestic_league' and team_id is not null and season is not null
-    group by competition_id, season, team_id
-)
-select competition_id, season, team_id, played, won, drawn, lost, goals_for, goals_against,
-       goals_for - goals_against as goal_difference, points,
-       cast(rank() over (partition by competition_id, season
-                         order by points desc, goals_for - goals_against desc, goals_for desc) as integer) as position
-from standings""")
-
-HEAD_TO_HEAD_SQL = _marts("""
-sides as (
-    select least(team_id, opponent_id) as team_a, greatest(team_id, opponent_id) as team_b,
-           case when team_id < opponent_id then result
-                when result = 'win' then 'loss' when result = 'loss' then 'win' else 'draw' end as a_result,
-           case when team_id < opponent_id then goals_for else goals_against end as a_goals,
-           case when team_id < opponent_id then goals_against else goals_for end as b_goals
-    from fct_team_games_enriched
-    where venue = 'home' and team_id is not null and opponent_id is not null and team_id <> opponent_id
-)
-select team_a, team_b, count(*) as games,
-       count(*) filter (where a_result = 'win') as team_a_wins,
-       count(*) filter (where a_result = 'loss') as team_b_wins,
-       count(*) filter (where a_result = 'draw') as draws,
-       cast(sum(a_goals) as bigint) as team_a_goals, cast(sum(b_goals) as bigint) as team_b_goals
-from sides group by team_a, team_b""")
-
-HOME_ADVANTAGE_SQL = _marts("""
-scored as (select * from fct_games where home_team_goals is not null and away_team_goals is not null)
-select competition_id, count(*) as games,
-       cast(count(*) filter (where game_result = 'home_win') as double) / count(*) as home_win_share,
-       cast(count(*) filter (where game_result = 'draw') as double) / count(*) as draw_share,
-       cast(count(*) filter (where game_result = 'away_win') as double) / count(*) as away_win_share,
-       cast(avg(home_team_goals) as double) as avg_home_goals,
-       cast(avg(away_team_goals) as double) as avg_away_goals
-from scored group by competition_id""")
-
-SCORE_FORMAT_SUMMARY_SQL = _marts("""
-summary as (
-    select competition_id, score_format, count(*) as games,
-           count(*) filter (where score_reconciled) as reconciled,
-           count(*) filter (where not score_reconciled) as unreconciled
-    from fct_games group by competition_id, score_format
-)
-select * from summary""")
-
-SHOOTOUT_RECORDS_SQL = _marts("""
-sides as (
-    select home_team_id as team_id, home_team_shootout_goals as own, away_team_shootout_goals as other
-    from fct_games where went_to_shootout
-    union all
-    select away_team_id, away_team_shootout_goals, home_team_shootout_goals
-    from fct_games where went_to_shootout
-)
-select team_id, count(*) as shootouts, count(*) filter (where own > other) as won,
-       count(*) filter (where own < other) as lost, cast(coalesce(sum(own), 0) as bigint) as kicks_scored
-from sides where team_id is not null group by team_id""")
-
-CARDS_BY_TEAM_SEASON_SQL = """
-cards as (
-    select distinct e.game_event_id, e.team_id, g.season, g.game_id,
-           coalesce(e.description ilike '%red card%', false)
-           or coalesce(e.description ilike '%second yellow%', false) as red
-    from stg_game_events e
-    join stg_games g on cast(e.game_id as integer) = g.game_id
-    where e.event_type = 'Cards'
-)
-select team_id, season,
-       count(distinct game_event_id) filter (where not red) as yellow_cards,
-       count(distinct game_event_id) filter (where red) as red_cards,
-       count(distinct game_id) as games
-from cards group by team_id, season"""
-
-PLAYER_LATEST_VALUATION_SQL = """
-per_player as (
-    select player_id, count(distinct valuation_date) as valuations, min(valuation_date) as first_date,
-           max(valuation_date) as latest_date, max(market_value_in_eur) as highest_value
-    from stg_player_valuations group by player_id
-),
-latest as (
-    select v.player_id, max(v.market_value_in_eur) as latest_value
-    from stg_player_valuations v join per_player p on p.player_id = v.player_id and v.valuation_date = p.latest_date
-    group by v.player_id
-)
-select p.player_id, p.valuations, p.first_date, p.latest_date, l.latest_value, p.highest_value
-from per_player p join latest l on l.player_id = p.player_id"""
-
-PLAYER_VALUATION_CHANGES_SQL = """
-per_date as (
-    select player_id, valuation_date, max(market_value_in_eur) as value
-    from stg_player_valuations group by player_id, valuation_date
-)
-select player_id, valuation_date, value,
-       lag(valuation_date) over (partition by player_id order by valuation_date) as previous_date,
-       lag(value) over (partition by player_id order by valuation_date) as previous_value,
-       cast(value - lag(value) over (partition by player_id order by valuation_date) as decimal(38, 9)) as change
-from per_date"""
-
-DEDUPE_GAME_EVENTS_SQL = """
-events as (
-    select distinct game_event_id, game_id, event_date, minute, event_type, team_id, player_id, description,
-           player_in_id, player_assist_id
-    from stg_game_events
-)
-select * from events"""
-
-PLAYER_SEASON_STATS_SQL = _marts("""
-once as (select distinct * from fct_appearances)
-select player_id, season, count(distinct appearance_id) as appearances,
-       cast(coalesce(sum(goals), 0) as bigint) as goals, cast(coalesce(sum(assists), 0) as bigint) as assists,
-       cast(coalesce(sum(minutes_played), 0) as bigint) as minutes_played,
-       cast(coalesce(sum(yellow_cards), 0) as bigint) as yellow_cards,
-       cast(coalesce(sum(red_cards), 0) as bigint) as red_cards
-from once group by player_id, season""")
-
-TOP_SCORERS_SQL = """
-once as (
-    select distinct a.appearance_id, a.competition_id, g.season, a.player_id, a.goals
-    from stg_appearances a join stg_games g on g.game_id = a.game_id
-    where g.season is not null
-),
-totals as (
-    select competition_id, season, player_id, cast(sum(goals) as bigint) as goals
-    from once group by competition_id, season, player_id
-),
-ranked as (
-    select competition_id, season,
-           cast(row_number() over (partition by competition_id, season order by goals desc, player_id) as integer)
-               as rank,
-           player_id, goals
-    from totals where goals > 0
-)
-select * from ranked where rank <= 10"""
-
-GOAL_MINUTE_PROFILE_SQL = """
-goals as (
-    select distinct game_event_id,
-           case when minute < 1 then 'other' when minute <= 15 then '1-15' when minute <= 30 then '16-30'
-                when minute <= 45 then '31-45' when minute <= 60 then '46-60' when minute <= 75 then '61-75'
-                when minute <= 90 then '76-90' else '90+' end as period
-    from stg_game_events where event_type = 'Goals'
-),
-per_period as (select period, count(*) as goals from goals group by period)
-select period, goals, cast(goals as double) / sum(goals) over () as share from per_period"""
-
-APPEARANCES_WITHOUT_LINEUP_SQL = """
-listed as (
-    select distinct cast(game_id as integer) as game_id, cast(player_id as integer) as player_id
-    from stg_game_lineups
-),
-once as (select distinct appearance_id, game_id, player_id, player_club_id from stg_appearances)
-select a.appearance_id, a.game_id, a.player_id, a.player_club_id
-from once a
-where exists (select 1 from listed l where l.game_id = a.game_id)
-  and not exists (select 1 from listed l where l.game_id = a.game_id and l.player_id = a.player_id)"""
-
-SEASON_SUMMARY_SQL = _marts("""
-effective as (
-    select competition_id, season, went_to_shootout, score_reconciled,
-           coalesce(home_team_goals_excl_shootout, home_team_goals) as h,
-           coalesce(away_team_goals_excl_shootout, away_team_goals) as a
-    from fct_games
-),
-summary as (
-    select competition_id, season, count(*) as games,
-           cast(coalesce(sum(h + a), 0) as bigint) as goals,
-           count(*) filter (where h is not null and a is not null) as scored,
-           count(*) filter (where went_to_shootout) as shootouts,
-           count(*) filter (where score_reconciled) as reconciled,
-           count(score_reconciled) as judged
-    from effective group by competition_id, season
-)
-select competition_id, season, games, goals,
-       cast(goals as double) / nullif(scored, 0) as goals_per_game, shootouts,
-       cast(reconciled as double) / nullif(judged, 0) as reconciled_share
-from summary""")
-
-PLAYER_MINUTES_SHARE_SQL = _marts("""
-once as (select distinct * from fct_appearances where team_id is not null),
-minutes as (
-    select team_id, season, player_id, cast(coalesce(sum(minutes_played), 0) as bigint) as minutes
-    from once group by team_id, season, player_id
-)
-select team_id, season, player_id, minutes,
-       cast(minutes as double) / nullif(sum(minutes) over (partition by team_id, season), 0) as share
-from minutes""")

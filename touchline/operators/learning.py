@@ -147,7 +147,7 @@ def player_value_model(
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + numeric, outputCol="features")
     # absolute loss fits the conditional median, the quantity the error is judged on;
     # shallow trees and small steps keep the model from chasing noise
-    gbt = GBTRegressor(maxIter=20, maxDepth=2, stepSize=0.05, lossType="absolute", subsamplingRate=0.8, seed=7)
+    gbt = GBTRegressor(maxIter=20, maxDepth=2, stepSize=0.05, lossType="absolute", seed=7)
     model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(data.where(~held_out))
     predicted = model.transform(data.where(held_out))
     return predicted.select("player_id", F.pow(F.lit(10.0), F.col("prediction")).alias("predicted_value"))

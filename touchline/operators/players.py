@@ -119,13 +119,3 @@ def dim_players(stg_players: DataFrame, inferred: DataFrame) -> DataFrame:
         ]
     )
     return registered.unionByName(members)
-
-
-# Reference SQL over the staged tables (used by the tests).
-
-INFERRED_PLAYERS_SQL = """
-registered as (select cast(player_id as integer) as player_id from players)
-select a.player_id, max(nullif(a.player_name, '')) as player_name
-from stg_appearances a
-where not exists (select 1 from registered r where r.player_id = a.player_id)
-group by a.player_id"""

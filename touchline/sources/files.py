@@ -37,12 +37,15 @@ FILE_SCHEMA = StructType(
     ]
 )
 
+#: Keys under which a manifest may name the version of the source; the first that is set counts.
+VERSION_KEYS = ("version", "dataset_version", "kaggle_version")
 MANIFEST_SCHEMA = StructType(
     [
         StructField("dataset_handle", StringType()),
         StructField("downloaded_at_utc", StringType()),
         StructField("file_count", IntegerType()),
         StructField("files", ArrayType(FILE_SCHEMA)),
+        *(StructField(key, StringType()) for key in VERSION_KEYS),
     ]
 )
 
@@ -127,9 +130,15 @@ def write_manifest(files: DataFrame, manifest_path: str, dataset_handle: str, do
     ).coalesce(1).write.json(manifest_path)
 
 
+def source_version(spark: SparkSession, manifest_path: str) -> str | None:
+    """The version of the source that a manifest names, if any."""
+    manifest = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path, multiLine=True, mode="FAILFAST")
+    return manifest.select(F.coalesce(*VERSION_KEYS)).first()[0]
+
+
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
-    """The manifest's files as rows ``(name, size_bytes, sha256)``."""
-    manifest = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path)
+    """The manifest's files as rows ``(name, size_bytes, sha256)``. Its JSON may span several lines; other text is an error."""
+    manifest = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path, multiLine=True, mode="FAILFAST")
     return manifest.select(F.inline("files"))
 
 

@@ -185,42 +185,3 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-# Reference SQL of the final stream results over the staged tables (used by the tests).
-
-LIVE_MATCH_SCORES_SQL = """
-goals as (
-    select distinct game_event_id, cast(game_id as integer) as game_id, try_cast(team_id as integer) as team
-    from stg_game_events where event_type = 'Goals'
-)
-select g.game_id,
-       count(*) filter (where x.team = g.home_club_id) as home_goals,
-       count(*) filter (where x.team = g.away_club_id) as away_goals,
-       count(*) filter (where x.team is null or (x.team <> coalesce(g.home_club_id, -2147483648)
-                        and x.team <> coalesce(g.away_club_id, -2147483648))) as other_goals
-from goals x join stg_games g on g.game_id = x.game_id
-group by g.game_id"""
-
-STREAM_EVENTS_TO_FACT_SQL = """
-events as (
-    select distinct game_event_id, game_id, event_date, minute, event_type, team_id, player_id, description,
-           player_in_id, player_assist_id
-    from stg_game_events
-)
-select * from events"""
-
-STREAM_TEAM_POINTS_SQL = """
-sides as (
-    select home_club_id as team_id,
-           case when home_club_goals > away_club_goals then 3 when home_club_goals = away_club_goals then 1
-                else 0 end as points
-    from stg_games where home_club_goals is not null and away_club_goals is not null
-    union all
-    select away_club_id,
-           case when away_club_goals > home_club_goals then 3 when away_club_goals = home_club_goals then 1
-                else 0 end
-    from stg_games where home_club_goals is not null and away_club_goals is not null
-)
-select team_id, count(*) as games, cast(sum(points) as bigint) as points
-from sides where team_id is not null group by team_id"""
