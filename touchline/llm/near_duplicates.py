@@ -14,6 +14,7 @@ split by a second band so that chance meetings fall apart.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,8 @@ WORDS = 5
 PERCENT = 85
 #: Registers in a band. With 32 bands a pair of similarity 0.85 misses all of them once in 10^10.
 BAND = 4
-#: Largest bucket whose members are compared with each other directly.
+#: Largest bucket whose members are compared with each other directly. It doubles each round, as the later buckets
+#: hold only the few members that are far from every pivot so far.
 SMALL_BUCKET = 8
 #: Second bands by which members far from a pivot are split. A linked pair shares over half of its bands, and
 #: every bucket uses other ones, so it meets again.
@@ -172,16 +174,16 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, words: int, percen
     buckets = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
     sets: DataFrame | None = None
     links: list[DataFrame] = []
-    while True:
+    for largest in (SMALL_BUCKET << k for k in itertools.count()):
         counts = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
         met = materialize(buckets.join(counts, "bucket").join(sizes, "id"), "near-buckets")
         if met.isEmpty():
             break
-        few = met.where(F.col("members") <= SMALL_BUCKET)
+        few = met.where(F.col("members") <= largest)
         left, right = (few.select("bucket", F.col("id").alias(c), F.col("n").alias(f"n{c}")) for c in ("a", "b"))
         fits = (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")) & (F.col("a") < F.col("b"))
         pairs = left.join(right, "bucket").where(fits).select("a", "b").distinct()
-        many = met.where(F.col("members") > SMALL_BUCKET)
+        many = met.where(F.col("members") > largest)
         # the pivot is the member with the most company: an original has more near copies than its copies have
         company = many.groupBy("id").agg(F.sum("members").alias("company"))
         ranked = many.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("best"))

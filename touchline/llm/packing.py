@@ -167,6 +167,7 @@ def improve(packed: Counter[Pattern], size: int, steps: int = SEARCH_STEPS) -> C
         else:
             stuck.add(source)
             continue
+        stuck.clear()
         given, taken = found
         times = packed[source] // 2 if target == source else min(packed[source], packed[target])
         for pattern in (source, target):
