@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from touchline.functions.profile_html import full_name_from_html, full_name_from_page
 from touchline.operators import enrichment
@@ -61,3 +62,38 @@ def test_enrichment_is_resumable_and_appends_once(spark, scratch):
     assert enrichment.read_lookup(spark, lookup).count() == 2
     pending = enrichment.pending_enrichment(pages.select("player_id", "url"), enrichment.read_lookup(spark, lookup))
     assert sorted(r["player_id"] for r in pending.collect()) == [2, 3]
+
+
+def test_run_stopped_while_its_files_appear_is_completed_by_the_next(spark, scratch):
+    # made-up pages: each player has two pages with different names
+    pages = spark.createDataFrame(
+        [(player, "u", 200, LABELLED.replace("Artur", name)) for player in range(40) for name in ("Ana", "Bo")],
+        "player_id bigint, url string, status int, html string",
+    ).repartition(6)
+    whole, stopped = os.path.join(scratch, "whole"), os.path.join(scratch, "stopped")
+    expected = sorted(tuple(r) for r in enrichment.enrich_player_full_names(spark, pages, whole).collect())
+    assert len(expected) == 80
+    # small results may fit one file, so the lookup that the stop left is written in several
+    enrichment.read_lookup(spark, whole).repartition(8, "player_id").write.parquet(os.path.join(scratch, "files"))
+    written = sorted(f for f in os.listdir(os.path.join(scratch, "files")) if f.endswith(".parquet"))
+    os.makedirs(stopped)
+    for name in written[:3]:
+        shutil.copy(os.path.join(scratch, "files", name), stopped)
+    rest = enrichment.enrich_player_full_names(spark, pages, stopped).count()
+    assert 0 < rest < 80
+    assert sorted(tuple(r) for r in enrichment.read_lookup(spark, stopped).collect()) == expected
+
+
+def test_names_of_a_player_are_appended_in_one_file(spark, scratch):
+    pages = spark.createDataFrame(
+        [(player, "u", 200, LABELLED.replace("Artur", name)) for player in range(40) for name in ("Ana", "Bo")],
+        "player_id bigint, url string, status int, html string",
+    ).repartition(6)
+    lookup = os.path.join(scratch, "one-file")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        enrichment.enrich_player_full_names(spark, pages, lookup)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(lookup).selectExpr("player_id", "input_file_name() as file").distinct().collect()
+    assert len({r["file"] for r in stored}) > 1 and len(stored) == 40

@@ -47,19 +47,20 @@ def test_elo_matches_a_sequential_replay(models, games):
             assert abs(got[team]["rating"] - value) < 1e-9 and got[team]["games"] == played[team]
 
 
-def test_start_of_date_ratings_ignore_games_of_the_same_date(spark):
+def test_earlier_results_ignore_games_of_the_same_date(spark):
     # made-up games: three on one date, one on the next
     games = spark.createDataFrame(
         [("2020-01-01", 1, 10, 20, 1.0), ("2020-01-01", 2, 10, 30, 1.0), ("2020-01-01", 3, 20, 30, 0.5),
          ("2020-01-02", 4, 10, 20, 0.0)],
         "game_date string, game_id int, home int, away int, outcome double",
     ).selectExpr("cast(game_date as date) as game_date", "game_id", "home", "away", "outcome")
-    for chunk in (100, 1):
-        _, pre = ratings.elo_replay(games, chunk_games=chunk)
-        rows = {r["game_id"]: r for r in pre.collect()}
-        assert rows[2]["home_day_rating"] == 1500.0 and rows[2]["home_day_games"] == 0
-        assert rows[3]["away_day_rating"] == 1500.0
-        assert rows[4]["home_day_rating"] > 1500.0 and rows[4]["home_day_games"] == 2
+    rows = {(r["team_id"], r["game_date"].day): (r["games"], r["won"]) for r in learning.earlier_results(games).collect()}
+    assert rows == {(10, 1): (0, 0.0), (20, 1): (0, 0.0), (30, 1): (0, 0.0), (10, 2): (2, 2.0), (20, 2): (2, 0.5)}
+
+
+def test_match_features_need_no_python_group(models):
+    plan = learning.match_features(models.stg("stg_games"))._jdf.queryExecution().toString()
+    assert "InPandas" not in plan
 
 
 def test_page_rank_matches_power_iteration(models, games):

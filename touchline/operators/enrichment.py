@@ -88,9 +88,10 @@ def enrich_player_full_names(spark: SparkSession, pages: DataFrame, lookup_path:
 
     Returns exactly the rows this run appended. The run's rows are first written to
     a staging folder of their own (below the shared checkpoint folder), then
-    appended to the lookup in one write. A run stopped before that append leaves the
-    lookup untouched and the next run redoes the same pages, so restarting never
-    appends a row twice, and a run after a completed one finds nothing pending.
+    appended to the lookup. All names of a player lie in one file, and files appear
+    whole: a run stopped during the append has stored all of a player's names or none,
+    and the next run adds the players that are missing. Restarting never appends a row
+    twice, and a run after a completed one finds nothing pending.
     """
     from touchline.session import scratch_folder
 
@@ -100,5 +101,5 @@ def enrich_player_full_names(spark: SparkSession, pages: DataFrame, lookup_path:
     staging = scratch_folder(spark, "full-names-run")
     appended.write.parquet(staging)
     staged = spark.read.schema(FULL_NAME_SCHEMA).parquet(staging)
-    staged.write.mode("append").parquet(lookup_path)
+    staged.repartition("player_id").write.mode("append").option("maxRecordsPerFile", 0).parquet(lookup_path)
     return staged

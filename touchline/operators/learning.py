@@ -11,10 +11,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.ratings import INITIAL_RATING, elo_replay, rated_games
+from touchline.operators.ratings import rated_games
 from touchline.session import materialize
 
 #: Last season used for training; later seasons are predicted.
@@ -23,30 +23,55 @@ PREDICTED_SEASONS = (2024, 2025)
 OUTCOMES = ("home_win", "draw", "away_win")
 
 
+#: Drawn games that every team starts with, so that few results do not make an extreme record.
+PRIOR_GAMES = 10
+
+
+def earlier_results(games: DataFrame) -> DataFrame:
+    """What each team had played before each of its dates: ``(team_id, game_date, games, won)``.
+
+    ``games`` are those of :func:`rated_games`; a draw counts as half a win. Results are first summed
+    per team and date, so the running totals order one row a date.
+    """
+    sides = games.select("game_date", F.inline(F.array(
+        F.struct(F.col("home").alias("team_id"), F.col("outcome").alias("won")),
+        F.struct(F.col("away").alias("team_id"), (1 - F.col("outcome")).alias("won")),
+    )))
+    dates = sides.groupBy("team_id", "game_date").agg(F.count("*").alias("games"), F.sum("won").alias("won"))
+    before = Window.partitionBy("team_id").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    return dates.select("team_id", "game_date", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("games", "won")))
+
+
 def match_features(stg_games: DataFrame) -> DataFrame:
     """Per game with both goals known: label and features from games dated strictly before it.
 
-    Features are both teams' Elo ratings and numbers of games at the start of the
-    game's date; an undated game, or a team without earlier games, starts from
-    the initial rating and zero games.
+    Features are the difference of both teams' shares of games won and their numbers of
+    games before the game's date; an undated game, or a team without earlier games,
+    counts as zero games.
     """
-    _, pre = elo_replay(rated_games(stg_games))
+    earlier = materialize(earlier_results(rated_games(stg_games)), "earlier-results")
     scored = stg_games.where(F.col("home_club_goals").isNotNull() & F.col("away_club_goals").isNotNull())
     label = (
         F.when(F.col("home_club_goals") > F.col("away_club_goals"), F.lit(0.0))
         .when(F.col("home_club_goals") == F.col("away_club_goals"), F.lit(1.0))
         .otherwise(F.lit(2.0))
     )
-    joined = scored.select("game_id", "season", label.alias("label")).join(pre, "game_id", "left")
-    hr = F.coalesce("home_day_rating", F.lit(INITIAL_RATING))
-    ar = F.coalesce("away_day_rating", F.lit(INITIAL_RATING))
+    joined = scored.select("game_id", "season", "game_date", "home_club_id", "away_club_id", label.alias("label"))
+    for side in ("home", "away"):
+        record = earlier.select(F.col("team_id").alias(f"{side}_club_id"), "game_date", F.col("games").alias(f"{side}_games"),
+                                F.col("won").alias(f"{side}_won"))
+        joined = joined.join(record, [f"{side}_club_id", "game_date"], "left").fillna(0, [f"{side}_games", f"{side}_won"])
+
+    def share(side: str):
+        return (F.col(f"{side}_won") + PRIOR_GAMES / 2) / (F.col(f"{side}_games") + PRIOR_GAMES)
+
     return joined.select(
         "game_id",
         "season",
         "label",
-        ((hr - ar) / F.lit(400.0)).alias("rating_gap"),
-        F.log1p(F.coalesce("home_day_games", F.lit(0)).cast("double")).alias("home_experience"),
-        F.log1p(F.coalesce("away_day_games", F.lit(0)).cast("double")).alias("away_experience"),
+        (share("home") - share("away")).alias("strength_gap"),
+        F.log1p("home_games").alias("home_experience"),
+        F.log1p("away_games").alias("away_experience"),
     )
 
 
@@ -58,7 +83,7 @@ def match_outcome_model(stg_games: DataFrame) -> DataFrame:
     """
     features = materialize(match_features(stg_games), "match-features")
     assembler = VectorAssembler(
-        inputCols=["rating_gap", "home_experience", "away_experience"], outputCol="features"
+        inputCols=["strength_gap", "home_experience", "away_experience"], outputCol="features"
     )
     model = Pipeline(
         stages=[

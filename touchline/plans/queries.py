@@ -215,8 +215,12 @@ def team_games_enriched(spark: SparkSession, root: str) -> DataFrame:
 # quality checks
 
 
-def materialized_models(spark: SparkSession, root: str) -> WarehouseModels:
-    """Models with the ones read by several checks checkpointed, in dependency order.
+CHECKED_MODELS = ("dim_teams", "int_game_score_components", "fct_games", "dim_competitions", "fct_team_games_enriched",
+                  "dim_players", "fct_appearances")
+
+
+def materialized_models(spark: SparkSession, root: str, names: tuple[str, ...] = CHECKED_MODELS) -> WarehouseModels:
+    """Models with the named ones, which checks read several times, written once in dependency order.
 
     The checks read the team dimension, the game fact and the team-game fact many
     times; writing each once below the checkpoint root (and reading it back) keeps
@@ -225,8 +229,7 @@ def materialized_models(spark: SparkSession, root: str) -> WarehouseModels:
     from touchline.session import materialize
 
     m = WarehouseModels(spark, root)
-    for name in ("dim_teams", "int_game_score_components", "fct_games", "dim_competitions",
-                 "fct_team_games_enriched", "dim_players", "fct_appearances"):
+    for name in names:
         m.replace(name, materialize(m.model(name), name))
     return m
 
@@ -248,7 +251,7 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Values outside the four declared lists."""
-    return quality.check_declared_values(materialized_models(spark, root).model)
+    return quality.check_declared_values(materialized_models(spark, root, ("fct_games", "fct_team_games_enriched")).model)
 
 
 def check_shootout_arithmetic(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +261,8 @@ def check_shootout_arithmetic(spark: SparkSession, root: str) -> DataFrame:
 
 def check_perspectives_mirror(spark: SparkSession, root: str) -> DataFrame:
     """Games whose home and away rows disagree."""
-    return quality.check_perspectives_mirror(_models(spark, root).fct_team_games_enriched())
+    return quality.check_perspectives_mirror(
+        materialized_models(spark, root, ("fct_team_games_enriched",)).fct_team_games_enriched())
 
 
 def check_two_perspectives(spark: SparkSession, root: str) -> DataFrame:

@@ -129,9 +129,11 @@ def live_match_scores(
     drop out in the join.
     """
     use_rocksdb_state(spark)
-    goals = distinct_events(read_stream(spark, events_source, GAME_EVENT_COLUMNS, files_per_batch)).where(
-        F.col("event_type") == "Goals"
-    )
+    events = facts.fct_game_events(staging.stg_game_events(
+        read_stream(spark, events_source, GAME_EVENT_COLUMNS, files_per_batch)))
+    # only goals enter the state that finds repeats
+    goals = events.where(F.col("event_type") == "Goals").select("game_event_id", "game_id", "team_id").dropDuplicates(
+        ["game_event_id"])
     sides = staging.stg_games(games).select("game_id", "home_club_id", "away_club_id")
     joined = goals.select(F.col("game_id").cast("int").alias("game_id"), "team_id").join(sides, "game_id")
     team = F.col("team_id").try_cast("int")
