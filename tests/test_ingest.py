@@ -45,6 +45,24 @@ def test_ragged_rows_fail_and_header_only_is_empty(spark, scratch):
     assert landing.land_csv(spark, header_only).count() == 0
 
 
+def test_quoted_line_breaks_survive_split_borders(spark, scratch):
+    # made-up records: some values hold line breaks, one is longer than a split
+    want = [(str(i), None if i % 5 == 0 else "", "\n".join('say "hi", you' for _ in range(i % 4 + 1 + 60 * (i == 77)))) for i in range(300)]
+    text = "".join('{},{},"{}"\r\n'.format(i, "" if e is None else '""', v.replace('"', '""')) for i, e, v in want)
+    path = _write(os.path.join(scratch, "split.csv"), "id,empty,note\r\n" + text, bom=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 8
+        found = landing.land_csv(spark, path)
+        assert sorted(map(tuple, found.collect()), key=lambda r: int(r[0])) == want
+        ragged = _write(os.path.join(scratch, "ragged.csv"), 'a,b\n"1\n2",3\n4\n')
+        with pytest.raises(Exception, match="MALFORMED|Malformed"):
+            landing.land_csv(spark, ragged).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_reload_rejects_drift_and_keeps_rows(spark, scratch):
     raw_root = os.path.join(scratch, "raw")
     first = spark.createDataFrame([("1", "x"), ("2", "y")], "a string, b string")
@@ -79,12 +97,12 @@ def test_manifest_and_delivery_check(spark, scratch):
 
 
 def test_utf16_work_list(spark, scratch):
-    # made-up work list: two entries, a separator line and a trailing empty line
-    text = "10,https://example.test/p/10\nx\n11,https://example.test/p/11\n10,https://example.test/p/10\n\n"
+    # made-up work list: entries, one without an address, a separator line and a trailing empty line
+    text = "10,https://example.test/p/10\nx\n11,https://example.test/p/11\n10,https://example.test/p/10\n12,\n\n"
     path = _write(os.path.join(scratch, "work.csv"), text, encoding="utf-16")
     rows = [tuple(r) for r in seeds.load_work_list(spark, path).collect()]
     assert sorted(rows) == [(10, "https://example.test/p/10"), (10, "https://example.test/p/10"),
-                            (11, "https://example.test/p/11")]
+                            (11, "https://example.test/p/11"), (12, "")]
 
 
 def test_run_audit_folds_the_status_log(spark):

@@ -36,12 +36,13 @@ def load_work_list(spark: SparkSession, path: str, encoding: str = "UTF-16") ->
     ids stay repeated. UTF-16 needs the whole-file (``multiLine``) reader, without
     which Spark decodes line by line and garbles rows.
     """
-    text = StructType([StructField("player_id", StringType()), StructField("url", StringType())])
+    text = StructType([StructField(name, StringType()) for name in ("player_id", "url", "_corrupt_record")])
     rows = (
         spark.read.schema(text)
         .options(header="false", multiLine="true", encoding=encoding, mode="PERMISSIVE")
         .csv(path)
     )
-    return rows.where(F.col("url").isNotNull()).select(
-        F.trim(F.col("player_id")).cast("int").alias("player_id"), F.col("url")
+    # a line with too few fields is marked as corrupt, one with an empty address is not
+    return rows.where("url is not null or _corrupt_record is null").select(
+        F.trim(F.col("player_id")).cast("int").alias("player_id"), F.coalesce("url", F.lit("")).alias("url")
     )
