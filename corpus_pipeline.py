@@ -18,6 +18,10 @@ from touchline.llm.queries import default_tokenizer
 from touchline.session import materialize
 
 
+#: Documents that share this part of their distinct shingles, in percent, count as near-duplicates.
+NEAR_PERCENT = 80
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rejected ids. Documents without an id cannot be rejected by it and stay."""
     ids = rejected.where("doc_id is not null").select("doc_id").distinct()
@@ -38,7 +42,7 @@ def exactly_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates(docs, percent=NEAR_PERCENT).where("not kept"))
 
 
 def no_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

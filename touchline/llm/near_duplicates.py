@@ -15,6 +15,7 @@ split by a second band so that chance meetings fall apart.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,15 +30,16 @@ from touchline.session import materialize
 
 WORDS = 5
 PERCENT = 85
-#: Registers in a band. With 32 bands a pair of similarity 0.85 misses all of them once in 10^10.
+#: Registers in a band. With 32 bands a pair of similarity 0.85 misses all of them once in 10^10,
+#: one of 0.80 once in 10^7.
 BAND = 4
 #: Largest bucket whose members are compared with each other directly. It doubles each round, as the later buckets
 #: hold only the few members that are far from every pivot so far.
 SMALL_BUCKET = 8
-#: Second bands by which members far from a pivot are split. A linked pair shares over half of its bands, and
-#: every bucket uses other ones, so it meets again.
-SPLITS = 6
-#: Pairs whose estimate is this far below the limit (over six standard errors) are not confirmed.
+#: Members far from a pivot are split by so many second bands that a linked pair shares none of them with this chance.
+#: Every bucket that the pair shares uses other ones, so it meets again.
+MISSED = 0.015
+#: Pairs whose estimate is this far below the limit (about six standard errors) are not confirmed.
 MARGIN = 0.21
 
 
@@ -99,8 +101,16 @@ def _sets(words: int):
     return rows
 
 
-def _compared(pivots: bool):
-    """Exact sizes of two sets' union and intersection; for pivots also what b adds to a, and what it lacks."""
+def _nearest_open(percent: int) -> int:
+    """Least similarity to a pivot, in percent, of a member that may be linked to one not far from the pivot.
+
+    A member is far from twice the distance of a link on; one more link adds its distance once more.
+    """
+    return 3 * percent - 200
+
+
+def _compared(near: int | None):
+    """Exact sizes of two sets' union and intersection; from ``near`` percent on also what b adds to a, and what it lacks."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,15 +121,15 @@ def _compared(pivots: bool):
                 shared = a[place] == b
                 common.append(n := int(shared.sum()))
                 union.append(len(a) + len(b) - n)
-                if pivots:
+                if near is not None:
                     rest = np.ones(len(a), bool)
                     rest[place[shared]] = False
-                    near = 100 * n >= 55 * union[-1]
-                    added.append(b[~shared].view(np.int64) if near else [])
-                    missing.append(a[rest].view(np.int64) if near else [])
+                    listed = 100 * n >= near * union[-1]
+                    added.append(b[~shared].view(np.int64) if listed else [])
+                    missing.append(a[rest].view(np.int64) if listed else [])
             columns = [batch["a"], batch["b"], pa.array(common, pa.int64()), pa.array(union, pa.int64())]
             names = ["a", "b", "common", "together"]
-            if pivots:
+            if near is not None:
                 columns += [pa.array(added, pa.list_(pa.int64())), pa.array(missing, pa.list_(pa.int64()))]
                 names += ["added", "missing"]
             yield pa.RecordBatch.from_arrays(columns, names)
@@ -127,10 +137,10 @@ def _compared(pivots: bool):
     return rows
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame, pivots: bool) -> DataFrame:
+def _with_sets(pairs: DataFrame, sets: DataFrame, near: int | None = None) -> DataFrame:
     named = [sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in ("a", "b")]
-    schema = "a long, b long, common long, together long" + ", added array<long>, missing array<long>" * pivots
-    return pairs.join(named[1], "b").join(named[0], "a").select("a", "b", "sa", "sb").mapInArrow(_compared(pivots), schema)
+    schema = "a long, b long, common long, together long" + ", added array<long>, missing array<long>" * (near is not None)
+    return pairs.join(named[1], "b").join(named[0], "a").select("a", "b", "sa", "sb").mapInArrow(_compared(near), schema)
 
 
 def _open_pairs(compared: DataFrame, percent: int) -> DataFrame:
@@ -144,7 +154,7 @@ def _open_pairs(compared: DataFrame, percent: int) -> DataFrame:
     size, pivot = F.col("together") - F.size("missing"), F.col("together") - F.size("added")
     tagged = F.concat(F.transform("added", lambda e: F.struct(F.lit(1).alias("kind"), e.alias("e"))),
                       F.transform("missing", lambda e: F.struct(F.lit(0).alias("kind"), e.alias("e"))))
-    near = compared.where(100 * F.col("common") >= 55 * F.col("together")).select(
+    near = compared.where(100 * F.col("common") >= _nearest_open(percent) * F.col("together")).select(
         "a", F.col("b").alias("id"), "linked", size.alias("n"), pivot.alias("pivot"), tagged.alias("differences"))
     rows = near.select("a", "id", "linked", "n", "pivot", F.size("differences").alias("d"), F.explode("differences").alias("x"))
     spread = rows.groupBy("a", "x").agg(F.count("*").alias("times"), F.bool_and("linked").alias("settled"))
@@ -169,6 +179,8 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, words: int, percen
 
     ``classes`` holds ``(doc_id, n_shingles, registers, bands)`` of one document a class.
     """
+    bands = REGISTERS // BAND
+    splits = min(bands, math.ceil(math.log(MISSED) / math.log(1 - min(percent / 100, 0.99) ** BAND)))
     sizes = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
     signatures = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "registers")
     buckets = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
@@ -202,17 +214,17 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, words: int, percen
             sets = materialize(docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, shingles binary")
                                .dropDuplicates(["id"]), "near-sets")
         linked = 100 * F.col("common") >= percent * F.col("together")
-        compared = materialize(_with_sets(spoke_pairs, sets, True).withColumn("linked", linked), "near-compared")
+        compared = materialize(_with_sets(spoke_pairs, sets, _nearest_open(percent)).withColumn("linked", linked), "near-compared")
         more = _open_pairs(compared, percent)
-        confirmed = _with_sets(likely.unionByName(more), sets, False).where(linked)
+        confirmed = _with_sets(likely.unionByName(more), sets).where(linked)
         links.append(materialize(
             confirmed.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
                 compared.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))),
             "near-links"))
         apart = compared.where(100 * F.col("common") <= (2 * percent - 100) * F.col("together")).select("a", "b")
         far = spokes.join(apart, ["a", "b"]).select("bucket", F.col("b").alias("doc_id")).join(classes.select("doc_id", "bands"), "doc_id")
-        finer = F.transform(F.sequence(F.lit(0), F.lit(SPLITS - 1)), lambda k: F.xxhash64(
-            "bucket", F.element_at("bands", (F.pmod(F.hash("bucket"), F.lit(REGISTERS // BAND)) + k) % (REGISTERS // BAND) + 1)))
+        finer = F.transform(F.sequence(F.lit(0), F.lit(splits - 1)), lambda k: F.xxhash64(
+            "bucket", F.element_at("bands", (F.pmod(F.hash("bucket"), F.lit(bands)) + k) % bands + 1)))
         buckets = far.select(F.explode(finer).alias("bucket"), F.col("doc_id").alias("id"))
     found = docs.sparkSession.createDataFrame([], "src long, dst long")
     for part in links:
