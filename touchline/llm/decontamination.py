@@ -1,4 +1,4 @@
-"""Documents that hold passages of test items, found with a suffix automaton of the items.
+"""Passages of test items in documents, found with a suffix automaton of the items and cut out.
 
 The automaton knows every run of words of the items. A document's words are streamed through
 it while the length of the longest run that ends at the current word is tracked.
@@ -6,16 +6,21 @@ it while the length of the longest run that ends at the current word is tracked.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import materialize
+
 WINDOW = 10
 #: Text of test items that one automaton holds. More items are matched block by block.
 BLOCK_CHARS = 4_000_000
+#: A document is dropped if a larger share of its words lies in item windows. What is left of it would have no context.
+LARGEST_SHARE = 0.5
 
 #: Letters in lower case and digits stay, bytes of other alphabets too; all else parts words.
 _FOLDED = bytes(
@@ -136,37 +141,71 @@ def _matched(block, window: int):
                     spans = np.flatnonzero(np.diff(hit)).tolist()
                 all_spans.append(spans)
                 all_items.append(sorted({*items, *(known - {None})}))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(counts, pa.int64()), pa.array(all_spans, pa.list_(pa.int64())),
-                 pa.array(all_items, pa.list_(pa.int64()))], ["doc_id", "text", "n_words", "spans", "items"])
+            found = {"n_words": pa.array(counts, pa.int64()), "spans": pa.array(all_spans, pa.list_(pa.int64())),
+                     "items": pa.array(all_items, pa.list_(pa.int64()))}
+            names = batch.schema.names
+            yield pa.RecordBatch.from_arrays([found[name] if name in found else batch[name] for name in names], names)
 
     return rows
 
 
-def item_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Where documents repeat test items: ``(doc_id, n_words, spans, items, n_hit)``, one row per row of ``docs``.
-
-    ``spans`` lists first word and word after the last of each stretch inside a window of ``window``
-    consecutive item words, one after the other; ``n_hit`` counts their words, and ``items`` holds the ids
-    of the items met. NULL text has no words, and an item without an id marks words but is not listed.
-    The items are held in memory in blocks of bounded size, and documents pass all blocks.
-    """
+def _marked(docs: DataFrame, items: DataFrame, window: int, block_chars: int, *carried: Column) -> DataFrame:
+    """``(doc_id, text, n_words, spans, items, n_hit)`` and the ``carried`` columns, one row per row of ``docs``."""
     spark = docs.sparkSession
     known = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
     blocks = 1 + (known.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     none = F.lit([]).cast("array<long>")
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                        F.lit(0).cast("long").alias("n_words"), none.alias("spans"), none.alias("items"))
+                        F.lit(0).cast("long").alias("n_words"), none.alias("spans"), none.alias("items"), *carried)
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         held = spark.sparkContext.broadcast([tuple(r) for r in rows])
-        found = found.mapInArrow(_matched(held, window), "doc_id long, text string, n_words long, spans array<long>, items array<long>")
+        found = found.mapInArrow(_matched(held, window), found.schema)
     ends = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-1).cast("long").alias("sign")),
                        lambda s, x: F.struct((s["sum"] + s["sign"] * x).alias("sum"), (-s["sign"]).alias("sign")))
-    return found.select("doc_id", "n_words", "spans", "items", ends["sum"].alias("n_hit"))
+    return found.withColumn("n_hit", ends["sum"])
+
 
+def item_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Where documents repeat test items: ``(doc_id, n_words, spans, items, n_hit)``, one row per row of ``docs``.
 
-def decontaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, largest_share: float = 0.0) -> DataFrame:
-    """``docs`` without the documents whose words lie in item windows by more than ``largest_share``."""
-    hit = item_matches(docs, items, window).where(F.col("n_hit") > largest_share * F.col("n_words")).select("doc_id")
-    return docs.join(hit.where("doc_id is not null").distinct(), "doc_id", "left_anti").select(docs.columns)
+    ``spans`` lists first word and word after the last of each stretch inside a window of ``window``
+    consecutive item words, one after the other; ``n_hit`` counts their words, and ``items`` holds the ids
+    of the items met. NULL text has no words, and an item without an id marks words but is not listed.
+    The items are held in memory in blocks of bounded size, and documents pass all blocks.
+    """
+    return _marked(docs, items, window, block_chars).select("doc_id", "n_words", "spans", "items", "n_hit")
+
+
+def without_spans(text: str, spans: list[int]) -> str:
+    """``text`` without the words of ``spans`` and what stands between them; all else stays as it was."""
+    data = text.encode()
+    words = [word.span() for word in re.finditer(rb"[^ ]+", data.translate(_FOLDED))]
+    kept, end = [], 0
+    for first, after in zip(spans[::2], spans[1::2], strict=True):
+        kept.append(data[end : words[first][0]])
+        end = words[after - 1][1]
+    return b"".join([*kept, data[end:]]).decode()
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [without_spans(t, s) for t, s in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch["row"]], ["text", "row"])
+
+
+def decontaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, largest_share: float = LARGEST_SHARE) -> DataFrame:
+    """``docs`` with the passages of test items cut out of their texts.
+
+    Documents whose words lie in item windows by more than ``largest_share`` are dropped. Words that a cut
+    brings together can form a window again, so cut documents are searched until none is found.
+    """
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    found = materialize(_marked(docs, items, window, BLOCK_CHARS, others), "item-matches")
+    clean = found.where("n_hit = 0").select(columns)
+    hit = found.where((F.col("n_hit") > 0) & (F.col("n_hit") <= largest_share * F.col("n_words"))).select("text", "spans", "row")
+    if hit.isEmpty():
+        return clean
+    cut = hit.mapInArrow(_cut, hit.drop("spans").schema).select(columns)
+    return clean.unionByName(decontaminated(cut, items, window, largest_share))
