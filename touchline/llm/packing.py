@@ -13,7 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ SEARCH_STEPS = 3000
 REMEMBERED = 500_000
 
 #: A space inside white space, where the words before and after it are not encoded independently.
-_WIDE_GAP = re.compile(r"\s (?!\S)")
+_WIDE_GAP = r"\s (?!\S)"
 
 Pattern = tuple[int, ...]
 
@@ -43,16 +43,19 @@ def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_str(definition)
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit numbers; each different word is encoded once."""
+    """Token ids of texts as little-endian 32-bit numbers; each different word is encoded once.
+
+    Texts with special tokens, or with wide gaps, are encoded whole.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = _tokenizer(definition)
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([_WIDE_GAP, *special]))
         self._known: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
@@ -60,10 +63,11 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [None if _WIDE_GAP.search(text) else (" " + text).split(" ") for text in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
+        split = [None if self._whole.search(text) else (" " + text).split(" ") for text in texts]
         known = self._known
+        if len(known) > REMEMBERED:  # forget the older half
+            for word in list(islice(known, REMEMBERED // 2)):
+                del known[word]
         new = list({word for words in split if words for word in words[2:]} - known.keys())
         known.update(zip(new, self._encoded([" " + word for word in new]), strict=True))
         starts = iter(self._encoded([text if words is None else words[1] for text, words in zip(texts, split, strict=True)]))
@@ -71,11 +75,17 @@ class WordEncoder:
             yield start if words is None else start + b"".join([known[word] for word in words[2:]])
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that common words stay known."""
+    return WordEncoder(definition)
+
+
 def _pieces(definition: str, size: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, block = WordEncoder(definition), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
+        encoder, ranks, block = _encoder(definition), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

@@ -14,8 +14,10 @@ from touchline.llm import quality, toxicity
 from touchline.llm.context_tree import text_scores
 from touchline.llm.decontamination import item_matches
 from touchline.llm.exact_duplicates import exact_duplicates
+from touchline.llm.importance import importance_draw
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack_sequences
+from touchline.llm.periodic_runs import periodic_runs
 from touchline.llm.repeated_passages import without_repeated_passages
 from touchline.llm.secrets import KINDS, find_secrets
 from touchline.llm.text import is_held_out
@@ -91,7 +93,10 @@ def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])))
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, (name, _) in enumerate(KINDS)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, (name, _) in enumerate(KINDS)]
     plain = F.filter("secrets", lambda s: s["kind"] < len(KINDS))
     return find_secrets(_table(spark, root, "documents")).select(
         "doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
@@ -101,3 +106,22 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that occur elsewhere."""
     found = without_repeated_passages(_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def drawn_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark."""
+    return importance_draw(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the one with the most repetitions, and digests of all runs and of the collapsed text."""
+    def ranked(run: Column) -> Column:  # most repetitions first, then the smallest start and period
+        return F.struct((run["length"] / run["period"]).alias("times"), (-run["start"]).alias("a"), (-run["period"]).alias("p"), run["length"].alias("n"))
+
+    found = periodic_runs(docs).withColumn("most", F.array_max(F.transform("runs", ranked)))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    start, length, period = -F.col("most.a"), F.col("most.n"), -F.col("most.p")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

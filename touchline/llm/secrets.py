@@ -7,7 +7,7 @@ follow from the lengths of the matches and of the text between them.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,27 +42,49 @@ def _spans(text: Column, pattern: str, kind: int, passes=None) -> Column:
 
 
 def _entropy(string: Column, window: int) -> Column:
-    """Largest Shannon entropy, in bits a character, of any ``window`` consecutive characters.
+    """Largest Shannon entropy, in bits a character, of any ``window`` (below 128) consecutive ASCII characters.
 
-    The sum of n log n over the character counts n is kept while the window moves: each step
-    changes only the counts of the character that enters and of the one that leaves.
+    The counts of all characters and the sum of n log n over them are kept while the window
+    moves: each step changes only the count of the character that enters and of the one that leaves.
+    Eight counts share a number, one a byte.
     """
-    chars = F.split(string, "")
-
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
-    def step(s: Column, i: Column) -> Column:
-        held = F.slice(chars, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        new, old = F.element_at(chars, i), F.element_at(chars, F.greatest(i - window, F.lit(1)))
-        entered = F.size(F.filter(held, lambda c: c == new)) - F.when((i > window) & (old == new), 1).otherwise(0)
-        left = F.size(F.filter(held, lambda c: c == old))
-        total = s["sum"] + weight(entered + 1) - weight(entered)
-        total = total + F.when(i > window, weight(left - 1) - weight(left)).otherwise(0.0)
-        return F.struct(total.alias("sum"), F.when(i >= window, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
+    def largest(codes: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            new, old = F.get(codes, i), F.get(codes, i - window)  # none leaves while the window fills
+
+            def count(code: Column) -> Column:
+                return F.call_function("shiftright", F.get(s["counts"], F.floor(code / 8).cast("int")), code % 8 * 8).bitwiseAND(F.lit(127))
+
+            def one(code: Column, place: Column) -> Column:
+                return F.when(F.floor(code / 8) == place, F.call_function("shiftleft", F.lit(1).cast("long"), code % 8 * 8)).otherwise(F.lit(0).cast("long"))
+
+            entered = count(new)
+            left = count(old) + F.when(new == old, 1).otherwise(0)
+            total = s["sum"] + weight(entered + 1) - weight(entered) + F.coalesce(weight(left - 1) - weight(left), F.lit(0.0))
+            counts = F.transform(s["counts"], lambda n, place: n + one(new, place) - one(old, place))
+            least = F.when(i >= window - 1, F.least(s["least"], total)).otherwise(s["least"])
+            return F.struct(total.alias("sum"), least.alias("least"), counts.alias("counts"))
+
+        start = F.struct(F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"), F.array_repeat(F.lit(0).cast("long"), 16).alias("counts"))
+        return F.lit(math.log2(window)) - F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step)["least"] / window
+
+    # the array has one element, so that the codes are computed once and not at each step
+    codes = F.transform(F.filter(F.split(string, ""), lambda c: c != ""), lambda c: F.ascii(c))
+    return F.get(F.transform(F.array(codes), largest), F.lit(0))
+
+
+def _random(allowed: Sequence[str], window: int, bits: float) -> Callable[[Column], Column]:
+    """Whether a found string has a window of at least ``bits`` of entropy a character and matches no pattern of ``allowed``."""
+    def passes(s: Column) -> Column:
+        plain = F.lit(False)
+        for harmless in allowed:
+            plain = plain | s["hit"].rlike(harmless)
+        return ~plain & (_entropy(s["hit"], window) >= bits)
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
-    return F.lit(math.log2(window)) - F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step)["least"] / window
+    return passes
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, window: int = WINDOW) -> DataFrame:
@@ -78,13 +100,6 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, window: int
         return F.length(F.regexp_extract(s["hit"], _ASSIGN, 1)) >= 12
 
     parts = [_spans(text, pattern, k, long_value if name == "assign" else None) for k, (name, pattern) in enumerate(KINDS)]
-    for pattern, bits in CLASSES:
-        def random(s: Column, bits: float = bits) -> Column:
-            plain = F.lit(False)
-            for harmless in allowed:
-                plain = plain | s["hit"].rlike(harmless)
-            return ~plain & (_entropy(s["hit"], window) >= bits)
-
-        parts.append(_spans(text, pattern, len(KINDS), random))
+    parts += [_spans(text, pattern, len(KINDS), _random(allowed, window, bits)) for pattern, bits in CLASSES]
     places = F.transform(F.concat(*parts), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     return docs.select(F.col("doc_id"), F.array_sort(F.array_distinct(places)).alias("secrets"))
