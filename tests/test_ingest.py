@@ -75,7 +75,7 @@ def test_reload_rejects_drift_and_keeps_rows(spark, scratch):
     bigger = first.unionByName(first)
     assert landing.replace_table(spark, bigger, raw_root, "t", "t.csv").first()["row_count"] == 4
     table = landing.VersionedTable(spark, os.path.join(raw_root, "t"))
-    assert table.read().count() == 4 and table.current()["comment"] == "Raw load of t.csv"
+    assert table.read().count() == 4 and table.current()["comment"] == "Landing table carregada de t.csv; colunas preservadas como text."
 
 
 def test_manifest_and_delivery_check(spark, scratch):

@@ -7,6 +7,7 @@ import pytest
 from touchline.operators import quality
 from touchline.operators.enrichment import FULL_NAME_SCHEMA
 from touchline.plans import warehouse
+from touchline.sources import landing
 from touchline.sources.raw import read_table
 
 from rows import APPEARANCE_COLUMNS, GAME_COLUMNS, game, text_frame
@@ -31,14 +32,25 @@ def test_build_stores_every_layer_and_its_gate_reports_planted_faults(spark, tin
     # a repeated key, and an appearance in a game that does not exist
     raw["appearances"] = text_frame(spark, APPEARANCE_COLUMNS, [_appearance(*a) for a in (("a", 1), ("b", 1), ("b", 1), ("c", 99))])
     overrides = read_table(spark, tiny_dir, "competition_overrides").limit(0)
+    for name, rows in raw.items():
+        landing.replace_table(spark, rows, f"{scratch}/raw", name, f"{name}.csv")
     with pytest.raises(warehouse.QualityGateError) as stopped:
-        warehouse.build_warehouse(spark, raw, overrides, spark.createDataFrame([], FULL_NAME_SCHEMA), f"{scratch}/built")
+        warehouse.build_warehouse(spark, overrides, spark.createDataFrame([], FULL_NAME_SCHEMA), f"{scratch}/built")
     failed = {(r["model"], r["column"]): r["failures"] for r in stopped.value.report.where("failures > 0").collect()}
     assert failed == {("stg_appearances", "appearance_id"): 1, ("fct_appearances", "appearance_id"): 1,
                       ("fct_appearances", "game_id"): 1}
     assert spark.table("staging.stg_games").count() == 1
     assert spark.table("staging.stg_appearances").count() == 4
     assert spark.table("marts.fct_team_games_enriched").count() == 2
+    kinds = {schema: {t.tableType for t in spark.catalog.listTables(schema) if not t.isTemporary} for schema in ("staging", "core", "marts")}
+    assert kinds == {"staging": {"VIEW"}, "core": {"EXTERNAL"}, "marts": {"EXTERNAL"}}
+    # a later load shows in the view without another build, and not in the stored marts
+    later = text_frame(spark, GAME_COLUMNS, [game(n, 10, 20, "2", "1", competition_id="L1") for n in (1, 2, 3)])
+    landing.replace_table(spark, later, f"{scratch}/raw", "games", "games of may.csv")
+    assert spark.table("staging.stg_games").count() == 3 and spark.table("marts.fct_games").count() == 1
+    comments = {t.name: t.description for t in spark.catalog.listTables("raw")}
+    assert comments["games"] == "Landing table carregada de games of may.csv; colunas preservadas como text."
+    assert comments["clubs"] == "Landing table carregada de clubs.csv; colunas preservadas como text."
 
 
 def test_values_outside_a_declared_list_are_reported(spark):

@@ -19,19 +19,23 @@ from pyspark.sql.types import DataType, DecimalType
 DECIMAL = DecimalType(38, 9)
 
 
-def hard(name: str, to: DataType | str, alias: str | None = None) -> Column:
-    """Cast text column ``name`` as is; ``''`` or bad text is an error."""
-    return F.col(name).cast(to).alias(alias or name)
+def _as(value: str, to: DataType | str, alias: str) -> str:
+    return f"cast({value} as {to if isinstance(to, str) else to.simpleString()}) as `{alias}`"
 
 
-def soft(name: str, to: DataType | str, alias: str | None = None) -> Column:
-    """Cast text column ``name`` with ``''`` read as NULL; other bad text is an error."""
-    return F.nullif(F.col(name), F.lit("")).cast(to).alias(alias or name)
+def hard(name: str, to: DataType | str, alias: str | None = None) -> str:
+    """SQL that casts text column ``name`` as is; ``''`` or bad text is an error."""
+    return _as(f"`{name}`", to, alias or name)
 
 
-def text(name: str, alias: str | None = None) -> Column:
-    """Copy a text column unchanged, optionally renamed."""
-    return F.col(name).alias(alias or name)
+def soft(name: str, to: DataType | str, alias: str | None = None) -> str:
+    """SQL that casts text column ``name`` with ``''`` read as NULL; other bad text is an error."""
+    return _as(f"nullif(`{name}`, '')", to, alias or name)
+
+
+def text(name: str, alias: str | None = None) -> str:
+    """SQL that copies a text column unchanged, optionally renamed."""
+    return f"`{name}` as `{alias or name}`"
 
 
 def blank_to_null(column: Column) -> Column:

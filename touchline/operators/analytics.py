@@ -8,9 +8,11 @@ Spark pushes below the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.casts import DECIMAL
+
 
 def league_table(team_games: DataFrame) -> DataFrame:
     """Standings per domestic league season.
@@ -385,3 +387,111 @@ def player_minutes_share(fct_appearances: DataFrame) -> DataFrame:
         "minutes",
         (F.col("minutes") / F.nullif(total, F.lit(0))).cast("double").alias("share"),
     )
+
+
+def player_transfer_history(raw_transfers: DataFrame) -> DataFrame:
+    """Each player's moves between clubs, numbered by date, with the date of the next move.
+
+    Rows equal in every column count once. A fee that is not a plain number is undisclosed (NULL), 0 is a free move; the
+    date and the market value must be well-formed. Moves on one day share a number.
+    """
+    fee = F.when(F.col("transfer_fee").rlike(r"^[0-9]+(\.[0-9]+)?$"), F.col("transfer_fee")).cast(DECIMAL)
+    moves = raw_transfers.distinct().select(
+        "player_id", F.col("transfer_date").cast("date").alias("transfer_date"), "transfer_season",
+        F.col("from_club_id").alias("from_team_id"), F.col("from_club_name").alias("from_team_name"),
+        F.col("to_club_id").alias("to_team_id"), F.col("to_club_name").alias("to_team_name"),
+        fee.alias("fee_in_eur"), F.col("market_value_in_eur").cast(DECIMAL).alias("market_value_in_eur"))
+    dates = Window.partitionBy("player_id").orderBy("day")
+    later = dates.rangeBetween(1, Window.unboundedFollowing)  # by value: only later days
+    return moves.withColumn("day", F.unix_date("transfer_date")).select(
+        "player_id", F.dense_rank().over(dates).alias("move_number"), "transfer_date",
+        F.min("transfer_date").over(later).alias("next_transfer_date"), "transfer_season", "from_team_id", "from_team_name",
+        "to_team_id", "to_team_name", "fee_in_eur", "market_value_in_eur")
+
+
+def team_transfer_balance(history: DataFrame) -> DataFrame:
+    """Players bought and sold, money spent and received, and the balance, per team and season.
+
+    ``history`` holds the rows of :func:`player_transfer_history`. A NULL or empty team id counts for no team, and an undisclosed fee adds nothing.
+    """
+    sides = F.array(*(F.struct(F.col(team).alias("team_id"), F.lit(buys).alias("buys")) for team, buys in (("to_team_id", True), ("from_team_id", False))))
+    moves = history.select("transfer_season", "fee_in_eur", F.inline(sides)).where("team_id != ''")
+
+    def money(buys: Column) -> Column:
+        return F.coalesce(F.sum(F.when(buys, F.col("fee_in_eur"))), F.lit(0)).cast(DECIMAL)
+
+    return moves.groupBy("team_id", "transfer_season").agg(
+        F.count_if("buys").alias("arrivals"), F.count_if(~F.col("buys")).alias("departures"),
+        F.count_if(F.col("fee_in_eur").isNull()).alias("undisclosed"),
+        money(F.col("buys")).alias("spent"), money(~F.col("buys")).alias("received"),
+    ).withColumn("balance", (F.col("received") - F.col("spent")).cast(DECIMAL))
+
+
+def lineup_market_values(lineups: DataFrame, valuations: DataFrame) -> DataFrame:
+    """Market value of each side's starting eleven and bench on the day of the match.
+
+    A player is worth the greatest value of their latest valuation day on or before the match, and a later
+    valuation never counts. Valuations and matches of a player are put in one order by date, and each match takes the last
+    value before it, so no match is paired with all valuations. A player listed more than once counts once, as a starter if any row says so.
+    """
+    starts = F.bool_or(F.col("lineup_type").eqNullSafe(F.lit("starting_lineup")))
+    listed = lineups.groupBy("game_id", "team_id", "game_date", "player_id").agg(starts.alias("starter"))
+    values = valuations.where("market_value_in_eur is not null").groupBy("player_id", F.col("valuation_date").alias("day")).agg(
+        F.max("market_value_in_eur").alias("value"))
+    both = values.select("player_id", "day", "value", F.lit(None).cast("struct<game_id:string,team_id:string,starter:boolean>").alias("match")).unionByName(
+        listed.select("player_id", F.col("game_date").alias("day"), F.lit(None).cast(DECIMAL).alias("value"), F.struct("game_id", "team_id", "starter").alias("match")))
+    # a value of the match's own day comes before the match
+    so_far = Window.partitionBy("player_id").orderBy("day", F.col("match").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    worth = F.when(F.col("day").isNotNull() & F.col("player_id").isNotNull(), F.last("value", ignorenulls=True).over(so_far))
+    players = both.withColumn("worth", worth).where("match is not null").select("match.*", F.col("day").alias("game_date"), "worth")
+
+    def side(name: str, members: Column) -> list[Column]:
+        value = F.coalesce(F.sum(F.when(members, F.col("worth"))), F.lit(0)).cast(DECIMAL)
+        return [F.count_if(members).alias(name), F.count_if(members & F.col("worth").isNotNull()).alias(f"{name.removesuffix('_players')}_valued"),
+                value.alias(f"{name.removesuffix('_players')}_value")]
+
+    return players.groupBy("game_id", "team_id", "game_date").agg(*side("starters", F.col("starter")), *side("bench_players", ~F.col("starter")))
+
+
+#: Cards that end a player's match, in any case.
+SENT_OFF = "(?i)red card|second yellow"
+
+
+def player_goal_balance(lineups: DataFrame, events: DataFrame, games: DataFrame) -> DataFrame:
+    """Goals that each player's team scored and conceded while the player was on the pitch, per season.
+
+    Starters are on from kick-off, others from the minute in which they are substituted in. They leave when they are substituted out or
+    sent off, at the earliest exit not before they came on. A goal counts if it falls after the entry minute (for starters in any minute)
+    and not after the exit minute. Only games with events count, and rows with a repeated id count once. Players are not paired with
+    goals: each game carries its goals summed by minute and team, a list that is short however many rows a game has.
+    """
+    events = events.dropDuplicates(["game_event_id"])
+    changed = events.event_type == "Substitutions"
+    off = changed | ((events.event_type == "Cards") & events.description.rlike(SENT_OFF))
+    moves = events.select("game_id", F.inline(F.array(
+        F.struct(F.when(changed, F.col("player_in_id")).alias("player_id"), F.col("minute").alias("enters"), F.lit(None).cast("int").alias("leaves")),
+        F.struct(F.when(off, F.col("player_id")).alias("player_id"), F.lit(None).cast("int").alias("enters"), F.col("minute").alias("leaves")),
+    ))).where("player_id is not null")
+    stays = moves.groupBy("game_id", "player_id").agg(F.min("enters").alias("enters"), F.collect_set("leaves").alias("exits"))
+    goals = events.groupBy("game_id", "team_id", "minute").agg(F.count_if(F.col("event_type") == "Goals").alias("n"))
+    by_game = goals.groupBy("game_id").agg(F.collect_list(F.when((F.col("n") > 0) & F.col("team_id").isNotNull(), F.struct("minute", "team_id", "n"))).alias("goals"))
+    listed = lineups.dropDuplicates(["game_lineups_id"]).groupBy("game_id", "player_id", "team_id").agg(
+        F.bool_or(F.col("lineup_type").eqNullSafe(F.lit("starting_lineup"))).alias("starter"))
+    seasons = games.select(F.col("game_id").cast("string").alias("game_id"), "season")
+    played = (
+        listed.join(stays, ["game_id", "player_id"], "left").where(F.col("starter") | F.col("enters").isNotNull())
+        .withColumn("enters", F.when(~F.col("starter"), F.col("enters")))
+        .withColumn("leaves", F.array_min(F.filter("exits", lambda m: F.col("starter") | (m >= F.col("enters")))))
+        .join(by_game.join(seasons, "game_id"), "game_id")
+    )
+
+    def scored(own: bool) -> Column:
+        def counts(goal: Column) -> Column:
+            present = (F.col("starter") | (goal["minute"] > F.col("enters"))) & (F.col("leaves").isNull() | (goal["minute"] <= F.col("leaves")))
+            return present & ((goal["team_id"] == F.col("team_id")) if own else (goal["team_id"] != F.col("team_id")))
+
+        return F.aggregate(F.filter("goals", counts), F.lit(0).cast("bigint"), lambda total, goal: total + goal["n"])
+
+    return played.select("player_id", "team_id", "season", scored(True).alias("f"), scored(False).alias("a")).groupBy("player_id", "team_id", "season").agg(
+        F.count("*").alias("games"), F.sum("f").alias("goals_for"), F.sum("a").alias("goals_against"),
+    ).withColumn("goal_balance", F.col("goals_for") - F.col("goals_against"))

@@ -8,44 +8,6 @@ from pyspark.sql import functions as F
 from touchline.functions.casts import DECIMAL, blank_to_null
 
 
-def complete_names(raw_players: DataFrame, full_names: DataFrame) -> DataFrame:
-    """Raw players with ``popular_name``, ``player_name``, ``first_name`` and ``last_name`` completed.
-
-    Every lookup row of a player's id joins (the ids compare as integers), so a player
-    with k lookup rows yields k rows and one without yields one row with no full name.
-
-    * ``popular_name`` is the source ``name``;
-    * ``player_name`` is the full name, else ``name``;
-    * ``first_name`` is the source value, else the full name up to its first space;
-    * ``last_name`` is the first present of: the source value unless it equals
-      ``name``; the full name after its first space (all of it without a space);
-      the source value.
-
-    ``''`` counts as present. Spaces are plain U+0020 and nothing is trimmed.
-    """
-    lookup = full_names.select(
-        F.col("player_id").cast("bigint").alias("_lookup_id"), F.col("full_name").alias("_full_name")
-    )
-    joined = raw_players.join(
-        lookup, F.col("player_id").cast("int").cast("bigint") == F.col("_lookup_id"), "left"
-    )
-    full = F.col("_full_name")
-    space = F.instr(full, " ")
-    after_space = F.when(space > 0, F.expr("substr(_full_name, instr(_full_name, ' ') + 1)")).otherwise(full)
-    return (
-        joined.withColumn("popular_name", F.col("name"))
-        .withColumn("player_name", F.coalesce(full, F.col("name")))
-        .withColumn("_first", F.coalesce(F.col("first_name"), F.split_part(full, F.lit(" "), F.lit(1))))
-        .withColumn(
-            "_last",
-            F.coalesce(F.nullif(F.col("last_name"), F.col("name")), after_space, F.col("last_name")),
-        )
-        .drop("first_name", "last_name", "_lookup_id", "_full_name")
-        .withColumnRenamed("_first", "first_name")
-        .withColumnRenamed("_last", "last_name")
-    )
-
-
 def complete_player_names(stg_players: DataFrame) -> DataFrame:
     """The completed name columns of staged players."""
     return stg_players.select("player_id", "popular_name", "player_name", "first_name", "last_name")

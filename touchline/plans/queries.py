@@ -454,3 +454,25 @@ def season_summary(spark: SparkSession, root: str) -> DataFrame:
 def player_minutes_share(spark: SparkSession, root: str) -> DataFrame:
     """Players' minutes and share of their team's minutes per season."""
     return analytics.player_minutes_share(_models(spark, root).fct_appearances())
+
+
+def player_transfer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's moves between clubs with fees and market values."""
+    return analytics.player_transfer_history(read_table(spark, root, "transfers"))
+
+
+def team_transfer_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Players bought and sold and the money involved, per team and season."""
+    return analytics.team_transfer_balance(player_transfer_history(spark, root))
+
+
+def lineup_market_values(spark: SparkSession, root: str) -> DataFrame:
+    """Market value of each side's starters and bench on the day of the match."""
+    m = _models(spark, root)
+    return analytics.lineup_market_values(m.stg("stg_game_lineups"), m.stg("stg_player_valuations"))
+
+
+def player_goal_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Goals scored and conceded with each player on the pitch, per season."""
+    m = _models(spark, root)
+    return analytics.player_goal_balance(m.stg("stg_game_lineups"), m.stg("stg_game_events"), m.stg("stg_games"))

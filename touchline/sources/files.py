@@ -120,20 +120,26 @@ def checksum_files(listing: DataFrame) -> DataFrame:
     return listing.repartition(parts, "path").mapInPandas(_hash_batches, FILE_SCHEMA)
 
 
-def write_manifest(files: DataFrame, manifest_path: str, dataset_handle: str, downloaded_at_utc: str) -> None:
-    """Write the JSON manifest (handle, time, file count, list of files) to a new folder ``manifest_path``."""
+def write_manifest(
+    files: DataFrame, manifest_path: str, dataset_handle: str, downloaded_at_utc: str, versions: dict[str, str] | None = None
+) -> None:
+    """Write the JSON manifest (handle, time, file count, list of files) to a new folder ``manifest_path``.
+
+    ``versions`` gives values for some of :data:`VERSION_KEYS`.
+    """
     files.agg(
         F.lit(dataset_handle).alias("dataset_handle"),
         F.lit(downloaded_at_utc).alias("downloaded_at_utc"),
         F.count(F.lit(1)).cast("int").alias("file_count"),
         F.sort_array(F.collect_list(F.struct("name", "size_bytes", "sha256"))).alias("files"),
+        *(F.lit(value).alias(key) for key, value in (versions or {}).items()),
     ).coalesce(1).write.json(manifest_path)
 
 
 def source_version(spark: SparkSession, manifest_path: str) -> str | None:
-    """The version of the source that a manifest names, if any."""
+    """The version of the source that a manifest names: the first non-empty one of :data:`VERSION_KEYS`, if any."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path, multiLine=True, mode="FAILFAST")
-    return manifest.select(F.coalesce(*VERSION_KEYS)).first()[0]
+    return manifest.select(F.coalesce(*(F.nullif(F.col(key), F.lit('')) for key in VERSION_KEYS))).first()[0]
 
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
