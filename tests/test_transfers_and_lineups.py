@@ -98,7 +98,7 @@ def test_typed_transfers_valuations_and_lineups_keep_their_values(spark, transfe
     value = {"player_id": "1", "date": "2022-01-02", "market_value_in_eur": "5.0", "current_club_name": "Club", "current_club_id": "10",
              "player_club_domestic_competition_id": "L1"}
     stored = facts.fct_player_valuations(staging.stg_player_valuations(text_frame(spark, VALUATION_COLUMNS, [value] * 2))).collect()
-    assert len(stored) == 2 and set(stored[0].asDict().values()) == {"1", dt.date(2022, 1, 2), 5, "Club", "10", "L1"}
+    assert len(stored) == 2 and set(stored[0].asDict().values()) == {"1", dt.date(2022, 1, 2), 5, "10", "L1"}
     lineup = facts.fct_game_lineups(staging.stg_game_lineups(text_frame(spark, LINEUP_COLUMNS, [listed(1, "7")]))).first().asDict()
     assert (lineup["player_id"], lineup["team_id"], lineup["game_date"], lineup["is_team_captain"]) == ("7", "10", dt.date(2022, 12, 18), 0)
 
