@@ -13,7 +13,7 @@ from touchline.llm.decontamination import decontaminated
 from touchline.llm.exact_duplicates import exact_duplicates
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack_sequences
-from touchline.llm.quality import THRESHOLD, quality_scores
+from touchline.llm.quality import THRESHOLD, learn_quality, score_quality
 from touchline.llm.queries import default_tokenizer
 from touchline.session import materialize
 
@@ -22,27 +22,41 @@ from touchline.session import materialize
 NEAR_PERCENT = 80
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids. Documents without an id cannot be rejected by it and stay."""
-    ids = rejected.where("doc_id is not null").select("doc_id").distinct()
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in column ``_row``: its id, unless ids are missing or repeated."""
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null")
+    if repeated.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")  # written, so that the numbers stay
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    """The texts, under the numbers of their rows."""
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents without the rejected rows."""
+    return numbered.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject; it learns from all labels."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scores = quality_scores(docs, labels, lambda doc_id: doc_id.isNotNull())
-    return _without(docs, scores.where(F.col("score") < THRESHOLD))
+    model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), lambda doc_id: doc_id.isNotNull())
+    rows = _numbered(docs)
+    return _without(rows, score_quality(_texts(rows), model).where(F.col("score") < THRESHOLD))
 
 
 def exactly_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of identical texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, exact_duplicates(_texts(rows)).where("not kept"))
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs, percent=NEAR_PERCENT).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates(_texts(rows), percent=NEAR_PERCENT).where("not kept"))
 
 
 def no_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

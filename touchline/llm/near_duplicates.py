@@ -20,20 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.setsketch import REGISTERS, joint_similarity, sketch
 from touchline.llm.text import LOWER, mixed, slices, window_hashes, word_hashes
 from touchline.operators.components import component_labels
-from touchline.session import materialize
+from touchline.session import Materialized, materialize
 
 WORDS = 5
 PERCENT = 85
 #: Registers in a band. With 32 bands a pair of similarity 0.85 misses all of them once in 10^10,
 #: one of 0.80 once in 10^7.
 BAND = 4
-#: Largest bucket whose members are compared with each other directly. It doubles each round, as the later buckets
+#: Largest bucket whose members are compared with each other directly. It grows fourfold each round, as the later buckets
 #: hold only the few members that are far from every pivot so far.
 SMALL_BUCKET = 8
 #: Members far from a pivot are split by so many second bands that a linked pair shares none of them with this chance.
@@ -174,6 +174,17 @@ def _open_pairs(compared: DataFrame, percent: int) -> DataFrame:
     return x.join(y, ["a", "x"]).where(fits).select(F.col("idx").alias("a"), F.col("idy").alias("b")).distinct()
 
 
+def _pairs_of(members: str, percent: int) -> Column:
+    """All pairs ``(a, b)`` of a short list of members whose sizes allow a link."""
+    def partners(x: Column) -> Column:
+        def fits(y: Column) -> Column:
+            return (x["id"] < y["id"]) & (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
+
+        return F.transform(F.filter(members, fits), lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b")))
+
+    return F.flatten(F.transform(members, partners))
+
+
 def near_duplicate_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough confirmed links ``(src, dst)`` between classes to connect all that are linked.
 
@@ -181,51 +192,54 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, words: int, percen
     """
     bands = REGISTERS // BAND
     splits = min(bands, math.ceil(math.log(MISSED) / math.log(1 - min(percent / 100, 0.99) ** BAND)))
-    sizes = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
     signatures = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "registers")
-    buckets = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    sets: DataFrame | None = None
+    buckets = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    sets: Materialized | None = None
     links: list[DataFrame] = []
-    for largest in (SMALL_BUCKET << k for k in itertools.count()):
+    for largest in (SMALL_BUCKET << 2 * k for k in itertools.count()):
         counts = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-        met = materialize(buckets.join(counts, "bucket").join(sizes, "id"), "near-buckets")
-        if met.isEmpty():
+        met = Materialized(buckets.join(counts, "bucket"), "near-buckets")
+        if met.df.isEmpty():
+            met.discard()
             break
-        few = met.where(F.col("members") <= largest)
-        left, right = (few.select("bucket", F.col("id").alias(c), F.col("n").alias(f"n{c}")) for c in ("a", "b"))
-        fits = (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")) & (F.col("a") < F.col("b"))
-        pairs = left.join(right, "bucket").where(fits).select("a", "b").distinct()
-        many = met.where(F.col("members") > largest)
+        pairs = met.df.where(F.col("members") <= largest).groupBy("bucket").agg(F.collect_list(F.struct("id", "n")).alias("all")).select(
+            F.inline(_pairs_of("all", percent))).distinct()
+        many = met.df.where(F.col("members") > largest)
         # the pivot is the member with the most company: an original has more near copies than its copies have
-        company = many.groupBy("id").agg(F.sum("members").alias("company"))
-        ranked = many.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("best"))
-        pivots = ranked.select("bucket", (-F.col("best.col2")).alias("a"))
-        spokes = materialize(many.join(pivots, "bucket").where("a != id").select("bucket", "a", F.col("id").alias("b")), "near-spokes")
-        spoke_pairs = spokes.select("a", "b").distinct()
+        company = F.sum("members").over(Window.partitionBy("id"))
+        pivots = many.withColumn("company", company).groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("best"))
+        pivots = pivots.select("bucket", (-F.col("best.col2")).alias("a"))
+        spokes = Materialized(many.join(pivots, "bucket").where("a != id").select("bucket", "a", F.col("id").alias("b")), "near-spokes")
+        spoke_pairs = spokes.df.select("a", "b").distinct()
         ends = [signatures.select(F.col("id").alias(c), F.col("n").alias(f"n{c}"), F.col("registers").alias(f"r{c}")) for c in "ab"]
-        likely = materialize(
+        likely = Materialized(
             pairs.join(ends[1], "b").join(ends[0], "a").select("a", "b", "na", "nb", "ra", "rb").mapInArrow(
                 _likely(percent / 100 - MARGIN), "a long, b long"),
             "near-pairs",
         )
         if sets is None:  # later rounds meet members of these pairs again, and no others
-            both = likely.unionByName(spoke_pairs)
-            needed = both.select("a").union(both.select("b")).distinct().withColumnRenamed("a", "doc_id")
-            sets = materialize(docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, shingles binary")
-                               .dropDuplicates(["id"]), "near-sets")
+            both = likely.df.unionByName(spoke_pairs)
+            needed = Materialized(both.select("a").union(both.select("b")).distinct().withColumnRenamed("a", "doc_id"), "near-ids")
+            # a written table has a known size, so that texts are only shuffled where the ids are too many to broadcast
+            sets = Materialized(docs.join(needed.df, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, shingles binary")
+                                .dropDuplicates(["id"]), "near-sets")
+            needed.discard()
         linked = 100 * F.col("common") >= percent * F.col("together")
-        compared = materialize(_with_sets(spoke_pairs, sets, _nearest_open(percent)).withColumn("linked", linked), "near-compared")
-        more = _open_pairs(compared, percent)
-        confirmed = _with_sets(likely.unionByName(more), sets).where(linked)
+        compared = Materialized(_with_sets(spoke_pairs, sets.df, _nearest_open(percent)).withColumn("linked", linked), "near-compared")
+        more = _open_pairs(compared.df, percent)
+        confirmed = _with_sets(likely.df.unionByName(more), sets.df).where(linked)
         links.append(materialize(
             confirmed.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-                compared.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))),
+                compared.df.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))),
             "near-links"))
-        apart = compared.where(100 * F.col("common") <= (2 * percent - 100) * F.col("together")).select("a", "b")
-        far = spokes.join(apart, ["a", "b"]).select("bucket", F.col("b").alias("doc_id")).join(classes.select("doc_id", "bands"), "doc_id")
+        apart = compared.df.where(100 * F.col("common") <= (2 * percent - 100) * F.col("together")).select("a", "b")
+        far = spokes.df.join(apart, ["a", "b"]).select("bucket", F.col("b").alias("doc_id")).join(classes.drop("registers"), "doc_id")
         finer = F.transform(F.sequence(F.lit(0), F.lit(splits - 1)), lambda k: F.xxhash64(
             "bucket", F.element_at("bands", (F.pmod(F.hash("bucket"), F.lit(bands)) + k) % bands + 1)))
-        buckets = far.select(F.explode(finer).alias("bucket"), F.col("doc_id").alias("id"))
+        left = Materialized(far.select(F.explode(finer).alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")), "near-left")
+        for used in (met, spokes, likely, compared, *([buckets_left] if len(links) > 1 else [])):
+            used.discard()
+        buckets_left, buckets = left, left.df
     found = docs.sparkSession.createDataFrame([], "src long, dst long")
     for part in links:
         found = found.unionByName(part)
@@ -248,10 +262,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         "near-sketches",
     )
     known = sketched.where("n_shingles > 0 and doc_id is not null")
-    first = known.groupBy("set_key").agg(F.min("doc_id").alias("src"), F.count("*").alias("copies"))
-    copies = known.join(first.where("copies > 1"), "set_key").select("src", F.col("doc_id").alias("dst"))
-    classes = known.join(first, "set_key").where("doc_id = src").dropDuplicates(["doc_id"])
-    classes = materialize(classes.select("doc_id", "n_shingles", "registers", "bands"), "near-classes")
+    least = F.min(F.struct("doc_id", "n_shingles", "registers", "bands")).alias("first")
+    first = materialize(known.groupBy("set_key").agg(least, F.count("*").alias("copies")), "near-classes")
+    repeated = first.where("copies > 1").select("set_key", F.col("first.doc_id").alias("src"))
+    copies = known.select("set_key", F.col("doc_id").alias("dst")).join(repeated, "set_key").select("src", "dst")
+    classes = first.select("first.*")
+    if not known.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():  # one set stands for a repeated id
+        classes = materialize(classes.dropDuplicates(["doc_id"]), "near-classes")
     links = copies.unionByName(near_duplicate_links(texts, classes, words, percent))
     labels = component_labels(links).withColumnRenamed("node", "doc_id")
     return sketched.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(

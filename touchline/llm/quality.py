@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.linear import SAMPLE_ROWS, descend, learning_rows, sigmoid
+from touchline.llm.linear import SAMPLE_ROWS, descend, sigmoid
 from touchline.llm.text import slices
+from touchline.session import materialize
 
 THRESHOLD = 0.3
 
@@ -46,6 +47,25 @@ def _expanded(x: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarra
     return np.hstack([z, z * z / 6, np.ones((len(z), 1))])
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, estimated from the scores of both.
+
+    Half of each tells them apart. In the other half, the texts above a score make up at least the
+    same part of the unlabelled texts as of the good ones, times the share sought. The estimate
+    is that ratio at the score where it is least, with an allowance for small samples (Garg et al., 2021).
+    """
+    centre, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
+    p, u = _expanded(good, centre, scale), _expanded(unlabelled, centre, scale)
+    p1, u1 = p[::2], u[::2]
+    w = descend(lambda w: p1.T @ (sigmoid(p1 @ w) - 1) / len(p1) + u1.T @ sigmoid(u1 @ w) / len(u1) + 1e-4 * w, p.shape[1])
+    seen, other = np.sort(p[len(p) > 1 :: 2] @ w), np.sort(u[len(u) > 1 :: 2] @ w)
+    good_above = 1 - np.arange(len(seen)) / len(seen)
+    other_above = 1 - np.searchsorted(other, seen) / len(other)
+    allowance = np.sqrt(np.log(40) / 2 / len(seen)) + np.sqrt(np.log(40) / 2 / len(other))
+    best = np.argmin((other_above + allowance) / good_above)
+    return float(min(1.0, other_above[best] / good_above[best]))
+
+
 def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> Callable[[np.ndarray], np.ndarray]:
     """A scorer from styles of trusted good texts, of unlabelled ones, and the share of good texts among these.
 
@@ -83,16 +103,37 @@ def _scored(model):
     return rows
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], most: int = SAMPLE_ROWS) -> DataFrame:
-    """``(doc_id, score)`` for every row of ``docs``: how likely the text is good, from 0 to 1.
+def _learning_texts(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], most: int) -> DataFrame:
+    """``(text, label)`` of at most ``most`` good documents (label 1) and as many without a label (0), in hash order of their ids."""
+    usable = F.col("doc_id").isNotNull() & learn(F.col("doc_id"))
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    good = known.where(usable & (F.col("quality") == 1)).select("doc_id", F.lit(1).alias("label"))
+    unknown = docs.select("doc_id").where(usable).join(known, "doc_id", "left_anti").distinct().select("doc_id", F.lit(0).alias("label"))
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    # a written table has a known size, so that the few ids are broadcast and no text is shuffled
+    chosen = materialize(good.orderBy(*order).limit(most).unionByName(unknown.orderBy(*order).limit(most)), "learning-ids")
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
 
-    Learns from at most ``most`` documents with a ``quality`` label in ``labels`` whose id satisfies ``learn``:
-    the good ones are trusted, and all of them together, with labels unseen, are the
-    unlabelled text. The share of good labels estimates the class prior. NULL counts as
-    empty text. Without any label to learn from, every score is 0.5.
+
+def learn_quality(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], most: int = SAMPLE_ROWS) -> Callable[[np.ndarray], np.ndarray]:
+    """A scorer learned from documents whose id satisfies ``learn``.
+
+    These are at most ``most`` that ``labels`` calls good (``quality`` 1), and as many without a label. Bad labels are not
+    used; the share of good texts among the unlabelled ones is estimated. Without good or unlabelled documents, every score is 0.5.
     """
-    sample = learning_rows(docs, labels, "quality", learn, most).mapInArrow(_styles, "label int, style array<double>").toArrow()
-    known = sample["label"].to_numpy()
+    sample = _learning_texts(docs, labels, learn, most).mapInArrow(_styles, "label int, style array<double>").toArrow()
+    good = sample["label"].to_numpy() == 1
     styles = np.array(sample["style"].to_pylist(), float).reshape(-1, FEATURES)
-    model = fit(styles[known == 1], styles, float(known.mean()) if len(known) else 0.5)
+    prior = class_prior(styles[good], styles[~good]) if 0 < good.sum() < len(good) else 0.5
+    return fit(styles[good], styles[~good], prior)
+
+
+def score_quality(docs: DataFrame, model: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``(doc_id, score)`` for every row of ``docs``: how likely the text is good, from 0 to 1. NULL counts as
+    empty text. Only ``doc_id`` and ``text`` are read; other columns may have any name."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scored(model), "doc_id long, score double")
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column]) -> DataFrame:
+    """Scores of all ``docs`` by what some of them and ``labels`` teach; see :func:`learn_quality` and :func:`score_quality`."""
+    return score_quality(docs, learn_quality(docs, labels, learn))

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes of text that are handled at once; a longer single text is handled whole.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _STEP = np.uint64(_ODD)
