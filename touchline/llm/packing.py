@@ -28,7 +28,7 @@ END_ID = 2
 #: Steps of the search that follows best-fit. It stops sooner once no packing can be shorter.
 SEARCH_STEPS = 3000
 #: Encoded words that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 #: A space inside white space, where the words before and after it are not encoded independently.
 _WIDE_GAP = r"\s (?!\S)"
