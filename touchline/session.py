@@ -11,9 +11,15 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: Bytes of rows that a Python worker gets at once when a job writes an intermediate table. Spark's own limit is eight
+#: times as high, and rows with long texts or large sets would then take much memory in both processes.
+BATCH_BYTES = 8 << 20
+
 #: Runtime SQL settings applied by :func:`tune`; all are safe to set on a live session.
 SQL_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
@@ -88,6 +94,18 @@ def _count():
 _counter = _count()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python workers in batches of at most :data:`BATCH_BYTES` while the block runs."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Materialized:
     """A DataFrame written once below the checkpoint root and read back.
 
@@ -100,7 +118,8 @@ class Materialized:
     def __init__(self, df, name: str) -> None:
         spark = df.sparkSession
         self.path = scratch_folder(spark, name)
-        df.write.parquet(self.path)
+        with small_batches(spark):
+            df.write.parquet(self.path)
         self.df = spark.read.parquet(self.path)
 
     def discard(self) -> None:
