@@ -30,6 +30,11 @@ SEARCH_STEPS = 3000
 #: Encoded words that a worker remembers.
 REMEMBERED = 150_000
 
+#: Strings that the tokenizer gets at once. Its results take far more memory than their ids.
+ENCODED_AT_ONCE = 1000
+#: Texts whose words a worker holds at once.
+TEXTS_AT_ONCE = 200
+
 #: A space inside white space, where the words before and after it are not encoded independently.
 _WIDE_GAP = r"\s (?!\S)"
 
@@ -59,8 +64,11 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        found = []
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            encoded = self._tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
+            found += [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return found
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [None if self._whole.search(text) else (" " + text).split(" ") for text in texts]
@@ -87,8 +95,8 @@ def _pieces(definition: str, size: int, end_id: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, ranks, block = _encoder(definition), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 out: list[tuple] = []
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode([t or "" for t in part["text"].to_pylist()]), strict=True):
                     ids += end
