@@ -28,7 +28,7 @@ END_ID = 2
 #: Steps of the search that follows best-fit. It stops sooner once no packing can be shorter.
 SEARCH_STEPS = 3000
 #: Encoded words that a worker remembers.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 
 #: Strings that the tokenizer gets at once. Its results take far more memory than their ids.
 ENCODED_AT_ONCE = 1000
