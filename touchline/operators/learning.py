@@ -1,6 +1,6 @@
-"""Predictive models: match outcome probabilities and player market values.
+"""Predictive models: match outcome probabilities, player market values and transfer fees.
 
-Both use Spark ML estimators, so training and scoring run on the executors over
+All use Spark ML estimators, so training and scoring run on the executors over
 the full tables; only model coefficients reach the driver.
 """
 
@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,3 +176,31 @@ def player_value_model(
     model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(data.where(~held_out))
     predicted = model.transform(data.where(held_out))
     return predicted.select("player_id", F.pow(F.lit(10.0), F.col("prediction")).alias("predicted_value"))
+
+
+def estimate_transfer_fees(history: DataFrame, players: DataFrame) -> DataFrame:
+    """Estimated fee of each transfer whose fee is undisclosed, and of held-out players' disclosed ones.
+
+    ``history`` holds the rows of ``player_transfer_history``. The model learns by how much fees exceed the market value of the day, by season and by the
+    buying club's league, from the disclosed fees of players whose integer id is not divisible by 5. Where no market value is known it learns the fee
+    itself. A few fees are far from any value, so a loss is used that such rows hardly move. ``players`` tells the league of each club: the
+    one that most of its registered players name.
+    """
+    leagues = players.where("current_club_id <> ''").groupBy(F.col("current_club_id").alias("to_team_id")).agg(
+        F.mode("current_club_domestic_competition_id", deterministic=True).alias("league"))
+    value = F.when(F.col("market_value_in_eur") > 0, F.log10(F.col("market_value_in_eur").cast("double")))
+    season = F.coalesce(F.substring("transfer_season", 1, 2).try_cast("double"), F.lit(0.0))
+    moves = history.join(leagues, "to_team_id", "left").select(
+        "player_id", "transfer_date", "from_team_id", "to_team_id", "fee_in_eur", F.coalesce(value, F.lit(0.0)).alias("base"),
+        value.isNull().cast("double").alias("unvalued"), season.alias("season"), F.coalesce(F.nullif(F.col("league"), F.lit("")), F.lit("?")).alias("league"),
+        F.when(F.col("fee_in_eur") > 0, F.log10(F.col("fee_in_eur").cast("double")) - F.coalesce(value, F.lit(0.0))).alias("label"),
+        F.coalesce(F.col("player_id").try_cast("int") % 5 == 0, F.lit(False)).alias("held_out"))
+    moves = materialize(moves, "transfer-features")
+    stages = [StringIndexer(inputCol="league", outputCol="league_i", handleInvalid="keep"),
+              OneHotEncoder(inputCol="league_i", outputCol="league_v", handleInvalid="keep"),
+              VectorAssembler(inputCols=["unvalued", "season", "league_v"], outputCol="features"),
+              LinearRegression(loss="huber", regParam=0.001, elasticNetParam=0.0)]
+    model = Pipeline(stages=stages).fit(moves.where("label is not null and not held_out"))
+    asked = moves.where("fee_in_eur is null or (held_out and fee_in_eur > 0)")
+    return model.transform(asked).select("player_id", "transfer_date", "from_team_id", "to_team_id", "fee_in_eur",
+                                         F.pow(F.lit(10.0), F.col("base") + F.col("prediction")).alias("estimated_fee"))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import analytics, approx, enrichment, graphs, learning, players, quality, ratings, scores
+from touchline.operators import analytics, approx, enrichment, graphs, learning, matches, players, quality, ratings, scores
 from touchline.plans.models import WarehouseModels
-from touchline.sources.raw import read_table
+from touchline.sources.profile import column_profiles
+from touchline.sources.raw import SOURCE_TABLES, read_table
 
 
 def _models(spark: SparkSession, root: str) -> WarehouseModels:
@@ -476,3 +477,31 @@ def player_goal_balance(spark: SparkSession, root: str) -> DataFrame:
     """Goals scored and conceded with each player on the pitch, per season."""
     m = _models(spark, root)
     return analytics.player_goal_balance(m.stg("stg_game_lineups"), m.stg("stg_game_events"), m.stg("stg_games"))
+
+
+def comeback_points(spark: SparkSession, root: str) -> DataFrame:
+    """Points won after trailing and lost after leading, per team and season."""
+    m = _models(spark, root)
+    return matches.comeback_points(m.stg("stg_games"), m.stg("stg_game_events"), m.score_components())
+
+
+def reconcile_player_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose goals or assists in a match differ between appearances and event log."""
+    m = _models(spark, root)
+    return matches.reconcile_player_goals(m.stg("stg_appearances"), m.stg("stg_game_events"))
+
+
+def player_club_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's clubs in playing order, and whether the transfer record holds the moves."""
+    m = _models(spark, root)
+    return matches.player_club_spells(m.fct_appearances(), m.stg("stg_national_teams"), m.fct_transfers())
+
+
+def profile_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, distinct values and narrowest type of every column of the landed tables."""
+    return column_profiles(spark, {name: read_table(spark, root, name) for name in SOURCE_TABLES if name != "club_games"})
+
+
+def estimate_transfer_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated fees of undisclosed transfers, and of held-out players' disclosed ones."""
+    return learning.estimate_transfer_fees(player_transfer_history(spark, root), read_table(spark, root, "players"))
