@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.functions.names import IdentifierError, normalise_header, table_name_of
 from touchline.sources import audit, files, landing, seeds
@@ -96,6 +97,14 @@ def test_manifest_and_delivery_check(spark, scratch):
         files.assert_deliverable(check)
 
 
+def test_each_file_is_summed_by_its_own_task(spark, scratch):
+    for i in range(12):
+        _write(os.path.join(scratch, f"{i}.csv"), f"{i}\n")
+    sums = files.checksum_files(files.list_files(spark, scratch)).withColumn("task", F.spark_partition_id()).collect()
+    assert {r["name"]: r["sha256"] for r in sums} == {f"{i}.csv": hashlib.sha256(f"{i}\n".encode()).hexdigest() for i in range(12)}
+    assert len({r["task"] for r in sums}) == 12
+
+
 def test_utf16_work_list(spark, scratch):
     # made-up work list: entries, one without an address, a separator line and a trailing empty line
     text = "10,https://example.test/p/10\nx\n11,https://example.test/p/11\n10,https://example.test/p/10\n12,\n\n"
