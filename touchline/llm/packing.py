@@ -13,14 +13,16 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations, islice
+from itertools import chain, combinations, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.text import slices
 from touchline.session import materialize
 
 SEQUENCE = 1024
@@ -28,15 +30,22 @@ END_ID = 2
 #: Steps of the search that follows best-fit. It stops sooner once no packing can be shorter.
 SEARCH_STEPS = 3000
 #: Encoded words that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 #: Strings that the tokenizer gets at once. Its results take far more memory than their ids.
 ENCODED_AT_ONCE = 1000
-#: Texts whose words a worker holds at once.
-TEXTS_AT_ONCE = 200
+#: Bytes of texts whose words a worker holds at once; each different word among them is looked up once.
+BYTES_AT_ONCE = 4 << 20
 
+_SPACE = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: A space inside white space, where the words before and after it are not encoded independently.
-_WIDE_GAP = r"\s (?!\S)"
+_WIDE_GAP = rf"{_SPACE} (?:{_SPACE}|\z)"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ʯ"
+_LETTERS = re.compile(f" ?[{_LATIN}]+")
+#: A letter and a sign behind it that is neither a letter nor a space.
+_LETTER_ENDS = rf"([{_LATIN}])([\x00-\x1f!-@\[-`{{-\x7f])"
+#: Begins a word that has no space before it.
+_NO_SPACE = "\0"
 
 Pattern = tuple[int, ...]
 
@@ -51,36 +60,71 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
+def _shown_bytes(tokenizer) -> dict[int, str]:
+    """The character that stands for each byte in the tokenizer's vocabulary; empty if it does not work on bytes alone."""
+    from tokenizers import models, pre_tokenizers
+
+    split = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(split, pre_tokenizers.ByteLevel) or split.add_prefix_space or not isinstance(tokenizer.model, models.BPE):
+        return {}
+    plain = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    shown = {byte: s for c in map(chr, range(0x2B0)) for byte, s in zip(c.encode(), plain.pre_tokenize_str(c)[0][0], strict=True)}
+    return shown | {ord("\n"): "\n"}  # parts the strings of a list
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers; each different word is encoded once.
 
-    Texts with special tokens, or with wide gaps, are encoded whole.
+    A word also ends where a letter is followed by another sign. Texts with special tokens, or with wide gaps, are encoded
+    whole. Words of letters alone go straight to the tokenizer's merges where it works on bytes: its search for
+    word bounds takes longer than those. Known words are kept as Arrow arrays, which take little memory.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = _tokenizer(definition)
+        self._model = self._tokenizer.model
+        self._shown = _shown_bytes(self._tokenizer)
         special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([_WIDE_GAP, *special]))
-        self._known: dict[str, bytes] = {}
+        self._whole = "|".join([_WIDE_GAP, " " + _NO_SPACE, *special])
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
         found = []
         for at in range(0, len(texts), ENCODED_AT_ONCE):
-            encoded = self._tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
-            found += [np.array(e.ids, "<u4").tobytes() for e in encoded]
+            found += [e.ids for e in self._tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
         return found
 
+    def _merged(self, words: list[str]) -> list[list[int]]:
+        """The ids of words that the tokenizer would not part."""
+        shown = "\n".join(words).encode().decode("latin-1").translate(self._shown).split("\n")
+        return [[token.id for token in self._model.tokenize(word)] for word in shown] if words else []
+
+    def _learn(self, new: pa.Array) -> None:
+        words = [word[1:] if word.startswith(_NO_SPACE) else " " + word for word in new.to_numpy(zero_copy_only=False)]
+        plain = [bool(self._shown) and _LETTERS.fullmatch(word) is not None for word in words]
+        merged = iter(self._merged(list(compress(words, plain))))
+        encoded = iter(self._encoded([word for word, p in zip(words, plain, strict=True) if not p]))
+        ids = [next(merged) if p else next(encoded) for p in plain]
+        found = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.fromiter(chain.from_iterable(ids), np.uint32))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, found])
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [None if self._whole.search(text) else (" " + text).split(" ") for text in texts]
-        known = self._known
-        if len(known) > REMEMBERED:  # forget the older half
-            for word in list(islice(known, REMEMBERED // 2)):
-                del known[word]
-        new = list({word for words in split if words for word in words[2:]} - known.keys())
-        known.update(zip(new, self._encoded([" " + word for word in new]), strict=True))
-        starts = iter(self._encoded([text if words is None else words[1] for text, words in zip(texts, split, strict=True)]))
-        for words, start in zip(split, starts, strict=True):
-            yield start if words is None else start + b"".join([known[word] for word in words[2:]])
+        rows = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(rows, self._whole)
+        parted = pc.replace_substring_regex(pc.if_else(whole, "", rows), _LETTER_ENDS, rf"\1 {_NO_SPACE}\2")
+        split = pc.split_pattern(pc.utf8_replace_slice(parted, 0, 0, _NO_SPACE), " ")
+        words = split.values.dictionary_encode()
+        if len(self._words) > REMEMBERED:  # forget the older half
+            self._words, self._ids = self._words[REMEMBERED // 2 :], self._ids[REMEMBERED // 2 :]
+        at, known = pc.index_in(words.dictionary, self._words), len(self._words)
+        new = words.dictionary.filter(at.is_null())
+        self._learn(new)
+        at = pc.replace_with_mask(at, at.is_null(), pa.array(np.arange(known, known + len(new)), pa.int32()))
+        ids = self._ids.take(at.take(words.indices))
+        ends, ids = ids.offsets.to_numpy()[split.offsets.to_numpy()], ids.values.to_numpy().astype("<u4", copy=False)
+        encoded = iter(self._encoded(rows.filter(whole).to_pylist()))
+        for w, a, b in zip(whole.to_pylist(), ends[:-1], ends[1:], strict=True):
+            yield np.array(next(encoded), "<u4").tobytes() if w else ids[a:b].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -95,8 +139,8 @@ def _pieces(definition: str, size: int, end_id: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, ranks, block = _encoder(definition), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            for at, after, _, _ in slices(batch["text"], BYTES_AT_ONCE):
+                part = batch.slice(at, after - at)
                 out: list[tuple] = []
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode([t or "" for t in part["text"].to_pylist()]), strict=True):
                     ids += end
