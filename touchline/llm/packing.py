@@ -154,6 +154,8 @@ def _pieces(definition: str, size: int, end_id: int):
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
                                                  ["doc_id", "piece", "start", "length", "ids_crc32", "block", "rank"])
+                # Arrow would keep the memory of the split texts, and a worker goes on to other tasks with it
+                pa.default_memory_pool().release_unused()
 
     return rows
 
