@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.names import IdentifierError, normalise_header, table_name_of
+from touchline.plans import warehouse
 from touchline.sources import audit, files, landing, seeds
 
 
@@ -105,6 +106,40 @@ def test_each_file_is_summed_by_its_own_task(spark, scratch):
     assert len({r["task"] for r in sums}) == 12
 
 
+def test_checksums_tell_whether_quoted_values_hold_line_breaks(spark, scratch, monkeypatch):
+    # made-up contents, read in pieces of every length so that each border falls everywhere once
+    texts = {b'a,b\n1,"x"\n': False, b'a,b\n1,"x\ny"\n': True, b'a\r\n"say ""hi"""\r\n': False, b'a\r\n"x\r\ny"': True,
+             b'a\n"x\ry"\n': True, b'a\n"open': True, b'a\n\n1': False, b'a,b\n"1","2"\n"3","4"': False, b'a\n"\n\n"\n': True}
+    for text, want in texts.items():
+        for size in range(1, len(text) + 1):
+            monkeypatch.setattr(files, "PIECE_BYTES", size)
+            with open(path := os.path.join(scratch, "pieces"), "wb") as out:
+                out.write(text)
+            assert files._read_through(path, True) == (hashlib.sha256(text).hexdigest(), want), (text, size)
+    os.makedirs(folder := os.path.join(scratch, "delivery"))
+    for name, text in [*enumerate(texts), ("empty", b"")]:
+        with open(os.path.join(folder, f"{name}.csv"), "wb") as out:
+            out.write(text)
+    found = {r["name"]: r for r in files.checksum_files(files.list_files(spark, folder), line_breaks=True).collect()}
+    assert {n: r["line_breaks"] for n, r in found.items()} == {f"{i}.csv": want for i, want in enumerate(texts.values())} | {"empty.csv": False}
+    assert found["1.csv"]["sha256"] == hashlib.sha256(b'a,b\n1,"x\ny"\n').hexdigest()
+
+
+def test_a_delivery_is_landed_without_a_search_for_line_breaks(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, "delivery")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "plain.csv"), 'id,note\n1,"a, b"\n1,"a, b"\n2,""\n3,\n')
+    _write(os.path.join(folder, "broken.csv"), 'id,note\n1,"a\nb"\n2,""\n3,\n')
+    searched = []
+    counted = landing._quotes
+    monkeypatch.setattr(landing, "_quotes", lambda line: searched.append(line) or counted(line))
+    landed = warehouse.land_raw_delivery(spark, folder, f"{scratch}/raw", f"{scratch}/audit", "r", "h", "t", expected=["plain.csv", "broken.csv"])
+    assert {tuple(r) for r in landed.collect()} == {("plain", 4, 2), ("broken", 3, 2)}
+    assert "value" not in searched
+    rows = {t: sorted(map(tuple, landing.read_raw_version(spark, f"{scratch}/raw", t).collect()), key=str) for t in ("plain", "broken")}
+    assert rows == {"plain": [("1", "a, b"), ("1", "a, b"), ("2", ""), ("3", None)], "broken": [("1", "a\nb"), ("2", ""), ("3", None)]}
+
+
 def test_utf16_work_list(spark, scratch):
     # made-up work list: entries, one without an address, a separator line and a trailing empty line
     text = "10,https://example.test/p/10\nx\n11,https://example.test/p/11\n10,https://example.test/p/10\n12,\n\n"

land_raw_delivery: find quoted line breaks during the checksum

Symptom: Loading a delivery read every CSV file twice with Spark, besides the checksum.
Evidence: The event log of a run over ten files (470 MB, 4.5 million rows) shows 13,474,439 rows and 961 MB read in 173 jobs. A third of the rows came from a scan that only looked for line breaks inside quoted values.
Fix: The checksum reads all bytes of each file anyway and now also says whether quoted text holds a line break. land_csv takes that answer, and still looks for itself when it is called without one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 658 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 5.79 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3050 -> 2829 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 64.31 -> 35.11 GB, longest task 52 -> 79 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 710 -> 747 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 5.80 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -5,20 +5,23 @@ disks, HDFS and object stores alike); it sees zero-byte files, which Spark's
 ``binaryFile`` source leaves out. Checksums are computed on the executors: the
 file list becomes a DataFrame, and each task streams its files through SHA-256 in
 fixed-size chunks, so there is no limit on file size and no file passes through
-the driver.
+the driver. The same pass can tell whether quoted values of a CSV file hold line breaks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 CHUNK_BYTES = 8 * 1024 * 1024
+#: Bytes of a chunk that are split at their quotes at once.
+PIECE_BYTES = 256 * 1024
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
 LISTING_SCHEMA = StructType(
@@ -37,6 +40,8 @@ FILE_SCHEMA = StructType(
     ]
 )
 
+CSV_SCHEMA = StructType([*FILE_SCHEMA, StructField("line_breaks", BooleanType())])
+
 #: Keys under which a manifest may name the version of the source; the first that is set counts.
 VERSION_KEYS = ("version", "dataset_version", "kaggle_version")
 MANIFEST_SCHEMA = StructType(
@@ -90,32 +95,43 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
-def _sha256_of(path: str) -> str:
+def _quoted_break(piece: bytes, inside: int) -> tuple[bool, int]:
+    """Whether quoted text in ``piece`` holds a line break, and whether its end is quoted; ``inside``: whether its start is."""
+    texts = piece.split(b'"')
+    quoted = b"".join(texts[1 - inside::2])
+    return b"\n" in quoted or b"\r" in quoted, (inside + len(texts) - 1) % 2
+
+
+def _read_through(path: str, line_breaks: bool) -> tuple[str, bool]:
+    """The SHA-256 of a file and, with ``line_breaks``, whether quoted text in it holds a line break or does not end."""
     filesystem, inner = _filesystem(path)
-    digest = hashlib.sha256()
+    digest, found, inside = hashlib.sha256(), False, 0
     with filesystem.open_input_stream(inner) as stream:
-        while True:
-            chunk = stream.read(CHUNK_BYTES)
-            if not chunk:
-                break
+        while chunk := stream.read(CHUNK_BYTES):
             digest.update(chunk)
-    return digest.hexdigest()
+            for start in range(0, len(chunk) if line_breaks and not found else 0, PIECE_BYTES):
+                broken, inside = _quoted_break(chunk[start:start + PIECE_BYTES], inside)
+                found |= broken
+    return digest.hexdigest(), found or inside == 1
 
 
-def _hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hash_batches(batches: Iterator[pd.DataFrame], line_breaks: bool) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sums = [EMPTY_SHA256 if size == 0 else _sha256_of(path)
+        read = [(EMPTY_SHA256, False) if size == 0 else _read_through(path, line_breaks)
                 for path, size in zip(batch["path"].tolist(), batch["size_bytes"].tolist())]
-        yield pd.DataFrame({"name": batch["name"], "size_bytes": batch["size_bytes"], "sha256": sums})
+        found = pd.DataFrame({"name": batch["name"], "size_bytes": batch["size_bytes"], "sha256": [digest for digest, _ in read]})
+        yield found.assign(line_breaks=[broken for _, broken in read]) if line_breaks else found
 
 
-def checksum_files(listing: DataFrame) -> DataFrame:
+def checksum_files(listing: DataFrame, line_breaks: bool = False) -> DataFrame:
     """``(name, size_bytes, sha256)`` with the lower-case hex SHA-256 of each listed file.
 
     Each file has a task of its own, so the longest file alone sets the time and none waits
-    for another.
+    for another. With ``line_breaks``, a column of that name tells of each CSV file whether
+    quoted values hold line breaks, so that loading it needs no search for them.
     """
-    return listing.repartitionByRange(max(1, listing.count()), "path").mapInPandas(_hash_batches, FILE_SCHEMA)
+    alone = listing.repartitionByRange(max(1, listing.count()), "path")
+    return alone.mapInPandas(partial(_hash_batches, line_breaks=line_breaks), CSV_SCHEMA if line_breaks else FILE_SCHEMA)
 
 
 def write_manifest(
