@@ -56,3 +56,21 @@ def test_build_stores_every_layer_and_its_gate_reports_planted_faults(spark, tin
 def test_values_outside_a_declared_list_are_reported(spark):
     df = spark.createDataFrame([("home",), ("away",), ("neutral",)], "venue string")
     assert [r[0] for r in quality.check_accepted_values(df, "venue", ("home", "away")).collect()] == ["neutral"]
+
+
+def test_null_counts_of_stored_models_read_only_parts_with_nulls(spark, scratch):
+    columns = {m: sorted({c for n, c in quality.NOT_NULL_COLUMNS if n == m}) for m, _ in quality.NOT_NULL_COLUMNS}
+    # made-up rows: one model is empty, one has NULLs in some rows and a repeated row, the others are complete
+    for model, names in columns.items():
+        rows = [["1"] * len(names)] * 3
+        if model == "fct_appearances":
+            rows += [[None, "1", "1"], [None, "1", "1"], [None, None, "1"]]
+        held = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names)).limit(0 if model == "dim_teams" else 9)
+        held.write.parquet(f"{scratch}/{model}")
+    counts = quality._null_counts(lambda model: spark.read.parquet(f"{scratch}/{model}"))
+    found = {(r["model"], r["column"]): r["failures"] for r in counts.collect()}
+    assert len(found) == len(quality.NOT_NULL_COLUMNS)
+    first, second, _ = columns["fct_appearances"]
+    assert {key: n for key, n in found.items() if n} == {("fct_appearances", first): 3, ("fct_appearances", second): 1}
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("PushedFilters: [IsNull(") + plan.count("PushedFilters: [Or(") == len(columns)

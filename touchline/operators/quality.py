refresh_from_delivery: skip complete data when counting NULLs

Symptom: The checks at the end of a refresh read whole key columns of every stored model only to count NULLs, which are rare there.
Evidence: The event log of a refresh with 4.5 million delivered rows shows 32,465,724 rows read, 10,630,349 of them by the 47 declared checks.
Fix: Rows without a NULL are filtered out before the count. Parquet then skips the parts that its statistics show to hold no NULL.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1632 -> 1415 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 8.01 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5773 -> 5039 s, shuffle 4.19 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 79.21 -> 48.13 GB, longest task 17 -> 32 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1731 -> 1506 s, shuffle 0.58 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 8.03 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.scores import SCORE_FORMATS
@@ -219,13 +219,18 @@ def check_unique_keys(models: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def _null_counts(models: Callable[[str], DataFrame]) -> DataFrame:
-    """NULL count of every declared not-null column, one scan per model."""
+    """NULL count of every declared not-null column, one scan per model.
+
+    Rows without a NULL are filtered out first, so that Parquet skips the parts of a stored model that its statistics
+    show to hold none.
+    """
     by_model: dict[str, list[str]] = {}
     for m, c in NOT_NULL_COLUMNS:
         by_model.setdefault(m, []).append(c)
     frames = []
     for m, columns in by_model.items():
-        counts = models(m).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        incomplete = reduce(Column.__or__, [F.col(c).isNull() for c in columns])
+        counts = models(m).where(incomplete).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
         stacked = counts.select(
             F.inline(
                 F.array(
