@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -140,6 +141,20 @@ def test_a_delivery_is_landed_without_a_search_for_line_breaks(spark, scratch, m
     assert rows == {"plain": [("1", "a, b"), ("1", "a, b"), ("2", ""), ("3", None)], "broken": [("1", "a\nb"), ("2", ""), ("3", None)]}
 
 
+def test_audit_reads_only_the_loaded_files_for_their_checksums(spark, scratch):
+    os.makedirs(folder := os.path.join(scratch, "delivery"))
+    for name in ("a.csv", "b.csv", "c.csv"):
+        _write(os.path.join(folder, name), f"{name}\n1\n")
+    computed = files.checksum_files(files.list_files(spark, folder))
+    os.remove(os.path.join(folder, "c.csv"))  # reading it now would fail
+    at = dt.datetime(2026, 1, 1, 9)
+    # made-up loads: two delivered files, one of them twice, one that was not delivered, and one without a name
+    loads = spark.createDataFrame([(n, "t", 1, 1, at, at) for n in ("a.csv", "b.csv", "b.csv", "d.csv", None)], audit.LOAD_SCHEMA)
+    rows = [(r["file_name"], r["file_size_bytes"], r["file_sha256"]) for r in audit.file_audit_rows("r", loads, computed, computed).collect()]
+    a, b = (hashlib.sha256(f"{name}\n1\n".encode()).hexdigest() for name in ("a.csv", "b.csv"))
+    assert sorted(rows, key=str) == [("a.csv", 8, a), ("b.csv", 8, b), ("b.csv", 8, b), ("d.csv", None, None), (None, None, None)]
+
+
 def test_utf16_work_list(spark, scratch):
     # made-up work list: entries, one without an address, a separator line and a trailing empty line
     text = "10,https://example.test/p/10\nx\n11,https://example.test/p/11\n10,https://example.test/p/10\n12,\n\n"
@@ -150,8 +165,6 @@ def test_utf16_work_list(spark, scratch):
 
 
 def test_run_audit_folds_the_status_log(spark):
-    import datetime as dt
-
     t0 = dt.datetime(2026, 1, 1, 9)
     events = [
         audit.run_event(spark, "a", "RUNNING", t0, "h"),

ingestion_run_audit: compute checksums of loaded files only

Symptom: Writing the audit row of one loaded file computed the checksums of every file of the delivery, twice.
Evidence: The event log of a run over ten files (470 MB) shows 20 tasks and 4.5 task seconds of checksums for the audit of one file of 14 MB. The whole run took 188 jobs and 516 tasks.
Fix: The audit keeps only the loaded files before it looks up their checksums, and the checksum is now a column, so Spark drops the other files before they are read. The one-row result of replace_table has one partition, so reading it takes one job instead of three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 839 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 6.07 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3242 -> 3076 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 65.96 -> 36.76 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 658 -> 868 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 6.08 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -11,13 +11,12 @@ the driver. The same pass can tell whether quoted values of a CSV file hold line
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 CHUNK_BYTES = 8 * 1024 * 1024
 #: Bytes of a chunk that are split at their quotes at once.
@@ -40,8 +39,6 @@ FILE_SCHEMA = StructType(
     ]
 )
 
-CSV_SCHEMA = StructType([*FILE_SCHEMA, StructField("line_breaks", BooleanType())])
-
 #: Keys under which a manifest may name the version of the source; the first that is set counts.
 VERSION_KEYS = ("version", "dataset_version", "kaggle_version")
 MANIFEST_SCHEMA = StructType(
@@ -115,23 +112,22 @@ def _read_through(path: str, line_breaks: bool) -> tuple[str, bool]:
     return digest.hexdigest(), found or inside == 1
 
 
-def _hash_batches(batches: Iterator[pd.DataFrame], line_breaks: bool) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        read = [(EMPTY_SHA256, False) if size == 0 else _read_through(path, line_breaks)
-                for path, size in zip(batch["path"].tolist(), batch["size_bytes"].tolist())]
-        found = pd.DataFrame({"name": batch["name"], "size_bytes": batch["size_bytes"], "sha256": [digest for digest, _ in read]})
-        yield found.assign(line_breaks=[broken for _, broken in read]) if line_breaks else found
-
-
 def checksum_files(listing: DataFrame, line_breaks: bool = False) -> DataFrame:
     """``(name, size_bytes, sha256)`` with the lower-case hex SHA-256 of each listed file.
 
     Each file has a task of its own, so the longest file alone sets the time and none waits
     for another. With ``line_breaks``, a column of that name tells of each CSV file whether
-    quoted values hold line breaks, so that loading it needs no search for them.
+    quoted values hold line breaks, so that loading it needs no search for them. Files that a
+    job filters out by name are not read.
     """
+    def read(paths: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        found = [(EMPTY_SHA256, False) if size == 0 else _read_through(path, line_breaks) for path, size in zip(paths, sizes)]
+        return pd.DataFrame(found, columns=["sha256", "line_breaks"])
+
+    found = F.pandas_udf(read, "sha256 string, line_breaks boolean")("path", "size_bytes")
     alone = listing.repartitionByRange(max(1, listing.count()), "path")
-    return alone.mapInPandas(partial(_hash_batches, line_breaks=line_breaks), CSV_SCHEMA if line_breaks else FILE_SCHEMA)
+    sums = alone.select("name", "size_bytes", found.alias("found")).select("name", "size_bytes", "found.*")
+    return sums if line_breaks else sums.drop("line_breaks")
 
 
 def write_manifest(
